@@ -26,6 +26,7 @@ from hydroframe.operators.files import present_sources
 from hydroframe.operators.files import stale_outputs as stale_of
 from hydroframe.operators.stations import flag_unusable
 from hydroframe.plans.daily_table import build_daily_table_of
+from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
 from hydroframe.plans.stations import listed_basins
 from hydroframe.session import fresh_dir, shared_dir
@@ -110,3 +111,27 @@ def pending_basins(data: BasinData, written: DataFrame) -> DataFrame:
 def stale_outputs(data: BasinData, written: DataFrame) -> DataFrame:
     """Written basins that are now unusable and must be retracted."""
     return stale_of(written, data.exclusions())
+
+
+# Reference SQL (DuckDB, tables as views under their names): the first run on an empty output.
+_UNITS = " UNION ALL ".join(f"SELECT '{s.name}' AS src, country, station_id, hru FROM {s.table}" for s in SOURCES)
+CONVERT_DATASET_SQL = sql_text.with_ctes(
+    sql_text.build_daily_ctes() + [
+        sql_text.catalog_cte(), sql_text.classified_cte(),
+        "listed AS (SELECT DISTINCT country, station_id FROM catalog WHERE country IN ('USA', 'CAN'))",
+        "nsrc AS (SELECT country, station_id, count(DISTINCT source) AS n FROM classified "
+        "GROUP BY country, station_id)",
+        f"multi AS (SELECT DISTINCT country, station_id FROM ({_UNITS}) GROUP BY src, country, station_id "
+        "HAVING count(DISTINCT hru) >= 2)",
+        "nrows AS (SELECT country, station_id, count(*) AS n FROM daily GROUP BY country, station_id)",
+        "st AS (SELECT l.country, l.station_id, CASE WHEN l.station_id IN (SELECT station_id FROM unusable) "
+        "THEN 'excluded' WHEN coalesce(s.n, 0) NOT IN (1, 4) OR m.station_id IS NOT NULL THEN 'rejected' "
+        "ELSE 'written' END AS status, CAST(coalesce(s.n, 0) AS INTEGER) AS n_sources FROM listed l "
+        "LEFT JOIN nsrc s ON s.country = l.country AND s.station_id = l.station_id "
+        "LEFT JOIN multi m ON m.country = l.country AND m.station_id = l.station_id)",
+    ],
+    "SELECT st.country, st.station_id, st.status, st.n_sources, CASE WHEN st.status = 'written' "
+    "THEN coalesce(r.n, 0) END AS n_rows FROM st LEFT JOIN nrows r "
+    "ON r.country = st.country AND r.station_id = st.station_id",
+)
+SCAN_DAILY_TABLES_SQL = sql_text.with_ctes(sql_text.build_daily_ctes(), "SELECT * FROM daily")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydroframe.operators import coverage as cov
 from hydroframe.plans.daily_table import build_daily_table_of
+from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
 from hydroframe.session import shared_dir
 
@@ -100,3 +101,54 @@ def write_coverage_report(spark: SparkSession, data_dir: str, out_dir: str) -> d
     (cov.coverage_histogram(coverage).orderBy("country", "measure", "bin")
      .write.mode("errorifexists").option("header", True).csv(hist_path))
     return {"coverage": table, "histograms": hist_path}
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_FLOW_COVERAGE = sql_text.coverage_cte("flow_obs", "CAST(time AS DATE)")
+_SPAN = "span AS (SELECT min(start_date) AS min_start, max(end_date) AS max_end FROM coverage)"
+_DECADES = ("decades AS (SELECT kind, decade, CAST(row_number() OVER (PARTITION BY kind ORDER BY decade) - 1 "
+            "AS INTEGER) AS rank FROM (SELECT DISTINCT 'start' AS kind, start_decade AS decade FROM coverage "
+            "UNION SELECT DISTINCT 'end', end_decade FROM coverage))")
+_COUNTS = ("counts AS (SELECT start_decade, end_decade, count(*) AS n_basins FROM coverage "
+           "GROUP BY start_decade, end_decade)")
+
+RECORD_COVERAGE_SQL = sql_text.with_ctes([_FLOW_COVERAGE], "SELECT * FROM coverage")
+SORT_COVERAGE_SQL = sql_text.with_ctes([_FLOW_COVERAGE], "SELECT * FROM coverage ORDER BY country, station_id")
+OVERALL_SPAN_SQL = sql_text.with_ctes([_FLOW_COVERAGE, _SPAN], "SELECT * FROM span")
+DECADES_SPANNED_SQL = sql_text.with_ctes(
+    [_FLOW_COVERAGE, _SPAN],
+    "SELECT CAST(i AS INTEGER) AS i, CAST(y0 + 10 * i AS INTEGER) AS year FROM ("
+    "SELECT unnest(range(0, CAST(floor((year(max_end) - year(min_start)) / 10) AS BIGINT) + 1)) AS i, "
+    "year(min_start) AS y0 FROM span WHERE min_start IS NOT NULL)",
+)
+DISTINCT_DECADES_SQL = sql_text.with_ctes([_FLOW_COVERAGE, _DECADES], "SELECT * FROM decades")
+COHORT_COUNTS_SQL = sql_text.with_ctes([_FLOW_COVERAGE, _COUNTS], "SELECT * FROM counts")
+COHORT_INDEX_SQL = sql_text.with_ctes(
+    [_FLOW_COVERAGE, _COUNTS],
+    "SELECT start_decade, end_decade, n_basins, CAST(row_number() OVER (ORDER BY start_decade, end_decade) - 1 "
+    "AS INTEGER) AS cohort_index, printf('%d-%d (%d)', start_decade, end_decade, n_basins) AS label FROM counts",
+)
+DECADE_GRID_SQL = sql_text.with_ctes(
+    [_FLOW_COVERAGE, _DECADES],
+    "SELECT s.decade AS start_decade, e.decade AS end_decade, "
+    "CAST(s.rank * (SELECT count(*) FROM decades WHERE kind = 'end') + e.rank AS INTEGER) AS grid_index "
+    "FROM decades s, decades e WHERE s.kind = 'start' AND e.kind = 'end'",
+)
+COVERAGE_HISTOGRAM_SQL = sql_text.with_ctes(
+    [_FLOW_COVERAGE,
+     "m AS (SELECT country, 'start' AS measure, CAST(date_diff('day', DATE '1970-01-01', start_date) AS DOUBLE) "
+     "AS value FROM coverage UNION ALL SELECT country, 'end', CAST(date_diff('day', DATE '1970-01-01', end_date) "
+     "AS DOUBLE) FROM coverage UNION ALL SELECT country, 'length', total_years FROM coverage)",
+     "b AS (SELECT country, measure, CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo, "
+     "CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi FROM (SELECT country, measure, min(value) AS lo, "
+     "max(value) AS hi FROM m GROUP BY country, measure))",
+     "bins AS (SELECT country, measure, hi, CAST(i AS INTEGER) AS bin, lo + (i - 1) * ((hi - lo) / 20) AS lower, "
+     "lo + i * ((hi - lo) / 20) AS upper FROM (SELECT *, unnest(range(1, 21)) AS i FROM b))"],
+    "SELECT bins.country, bins.measure, bin, lower, upper, count(m.value) AS n FROM bins LEFT JOIN m "
+    "ON m.country = bins.country AND m.measure = bins.measure AND m.value >= lower "
+    "AND (m.value < upper OR (bin = 20 AND m.value <= hi)) GROUP BY bins.country, bins.measure, bin, lower, upper",
+)
+COVERAGE_REPORT_SQL = sql_text.with_ctes(
+    sql_text.build_daily_ctes() + [sql_text.coverage_cte("daily", "date")],
+    "SELECT * FROM coverage ORDER BY country, station_id",
+)

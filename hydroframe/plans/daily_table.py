@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hydroframe.operators.align import align_daily, attach_target, daily_flow, dedupe_target
 from hydroframe.operators.daily import reduce_to_daily
 from hydroframe.operators.stations import drop_unusable
+from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
 from hydroframe.spec import DAILY_FORCING_COLUMNS, DAILY_VALUE_COLUMNS, DAYMET, EM_EARTH, ERA5, KEY, RDRS, SOURCES, ForcingSource
 
@@ -85,3 +86,27 @@ def build_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """First stored observation per basin and timestamp."""
     return dedupe_target(BasinData(spark, data_dir).target()).select(*KEY, "time", "q_obs", "row_pos")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+def _reduce_sql(source: ForcingSource) -> str:
+    return sql_text.with_ctes(sql_text.daily_ctes(source), f"SELECT * FROM {sql_text.SHORT_NAMES[source.name]}")
+
+
+REDUCE_TO_DAILY_ERA5_SQL = _reduce_sql(ERA5)
+REDUCE_TO_DAILY_EMEARTH_SQL = _reduce_sql(EM_EARTH)
+REDUCE_TO_DAILY_RDRS_SQL = _reduce_sql(RDRS)
+REDUCE_TO_DAILY_DAYMET_SQL = _reduce_sql(DAYMET)
+ALIGN_SOURCES_SQL = sql_text.with_ctes(sql_text.aligned_ctes((len(SOURCES),), drop_unusable=False),
+                                       "SELECT * FROM aligned")
+ATTACH_TARGET_SQL = sql_text.with_ctes(
+    sql_text.daily_ctes(ERA5) + [
+        "adm AS (SELECT country, station_id FROM era5 GROUP BY country, station_id HAVING count(DISTINCT hru) = 1)",
+        sql_text.midnight_flow_cte(),
+    ],
+    f"SELECT country, station_id, date, {', '.join(ERA5.daily_columns)}, flow.q_obs "
+    "FROM (SELECT * FROM era5 SEMI JOIN adm USING (country, station_id)) JOIN flow USING (country, station_id, date)",
+)
+BUILD_DAILY_TABLE_SQL = sql_text.with_ctes(sql_text.build_daily_ctes(), "SELECT * FROM daily")
+DEDUPE_TARGET_SQL = (f"SELECT country, station_id, time, arg_min_null({sql_text.nan_null('q_obs')}, row_pos) AS q_obs, "
+                     "min(row_pos) AS row_pos FROM flow_obs GROUP BY country, station_id, time")

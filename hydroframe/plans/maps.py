@@ -9,6 +9,7 @@ from hydroframe.functions.geometry import NORTH_AMERICA_EQUAL_AREA, polygon_mome
 from hydroframe.operators import coverage as cov
 from hydroframe.operators import outlines as ol
 from hydroframe.operators.stations import drop_unusable
+from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
 from hydroframe.functions.keys import pad_station_id
 from hydroframe.spec import COUNTRIES, KEY
@@ -96,3 +97,80 @@ def basin_cohort_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table behind the cohort map (one row per usable outlined basin with a record)."""
     data = BasinData(spark, data_dir)
     return basin_cohort_map_of(data.outlines(), data.flow(), data.exclusions())
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+def _albers_sql(p: str) -> str:
+    """DuckDB struct expression projecting vertex ``p`` (degrees) with the map projection."""
+    pr = NORTH_AMERICA_EQUAL_AREA
+    n, c, rho0 = pr.constants
+    e2 = pr.e2
+    e = e2 ** 0.5
+    s = f"sin(radians({p}.y))"
+    q = f"((1 - {e2!r}) * ({s} / (1 - {e2!r} * {s} * {s}) - (1 / (2 * {e!r})) * ln((1 - {e!r} * {s}) / (1 + {e!r} * {s}))))"
+    rho = f"({pr.a!r} * sqrt({c!r} - {n!r} * {q}) / {n!r})"
+    theta = f"({n!r} * (radians({p}.x) - radians({pr.lon0!r})))"
+    return f"{{'x': {rho} * sin({theta}), 'y': {rho0!r} - {rho} * cos({theta})}}"
+
+
+_EDGES = ("edges AS (SELECT country, station_id, CAST(ring_index AS INTEGER) AS ring_index, "
+          "CAST(si - 1 AS INTEGER) AS seg_index, ring[si].x AS x1, ring[si].y AS y1, ring[si + 1].x AS x2, "
+          "ring[si + 1].y AS y2 FROM (SELECT *, unnest(range(1, len(ring))) AS si FROM ("
+          "SELECT country, station_id, ri - 1 AS ring_index, rings[ri] AS ring FROM ("
+          "SELECT *, unnest(range(1, len(rings) + 1)) AS ri FROM basin_outlines))))")
+_MOMENTS = ("moments AS (SELECT country, station_id, sum(x1 * y2 - x2 * y1) / 2 AS area, "
+            "sum((x1 + x2) * (x1 * y2 - x2 * y1)) / (3 * sum(x1 * y2 - x2 * y1)) AS centroid_x, "
+            "sum((y1 + y2) * (x1 * y2 - x2 * y1)) / (3 * sum(x1 * y2 - x2 * y1)) AS centroid_y "
+            "FROM edges GROUP BY country, station_id)")
+_RANK_NORM = ("ranked AS (SELECT basin, count, CASE WHEN length(basin) < 8 THEN lpad(basin, 8, '0') ELSE basin END "
+              "AS station_id, coalesce(CAST(count - min(count) OVER () AS DOUBLE) / "
+              "nullif(max(count) OVER () - min(count) OVER (), 0), 0.0) AS norm_count FROM failure_ranking)")
+
+PROJECT_OUTLINES_SQL = (
+    "SELECT country, station_id, 'ESRI:102008' AS crs, "
+    f"list_transform(rings, lambda r: list_transform(r, lambda p: {_albers_sql('p')})) AS rings FROM basin_outlines"
+)
+OUTLINE_EDGES_SQL = f"WITH {_EDGES} SELECT * FROM edges"
+OUTLINE_CENTROIDS_SQL = f"WITH {_EDGES}, {_MOMENTS} SELECT * FROM moments"
+OUTLINE_CHECKS_SQL = sql_text.with_ctes(
+    [sql_text.unusable_cte(), _EDGES,
+     "holes AS (SELECT country, station_id, count(*) FILTER (WHERE a < 0) AS n_holes FROM ("
+     "SELECT country, station_id, ring_index, sum(x1 * y2 - x2 * y1) AS a FROM edges "
+     "GROUP BY country, station_id, ring_index) GROUP BY country, station_id)"],
+    "SELECT o.country, o.station_id, CAST(len(rings) AS INTEGER) AS n_rings, "
+    "CAST(list_sum(list_transform(rings, lambda r: len(r))) AS BIGINT) AS n_vertices, "
+    "list_bool_and(list_transform(rings, lambda r: coalesce(r[1] = r[len(r)], false))) AS all_closed, "
+    "CAST(list_min(list_transform(rings, lambda r: len(r))) AS INTEGER) AS min_ring_size, "
+    "CAST(coalesce(h.n_holes, 0) AS INTEGER) AS n_holes, "
+    "o.station_id IN (SELECT station_id FROM gauge_sites) AS has_site, "
+    "o.station_id IN (SELECT station_id FROM unusable) AS unusable "
+    "FROM basin_outlines o LEFT JOIN holes h ON h.country = o.country AND h.station_id = o.station_id",
+)
+NORMALIZE_COUNTS_SQL = f"WITH {_RANK_NORM} SELECT basin, count, norm_count FROM ranked"
+LOCATE_FLAGGED_SQL = (
+    "SELECT r.station_id, r.count, o.country, o.crs, o.rings FROM (SELECT count, CASE WHEN length(basin) < 8 "
+    "THEN lpad(basin, 8, '0') ELSE basin END AS station_id FROM failure_ranking) r "
+    "JOIN basin_outlines o ON o.station_id = r.station_id"
+)
+ATTACH_COHORT_SQL = sql_text.with_ctes(
+    [sql_text.coverage_cte("flow_obs", "CAST(time AS DATE)")],
+    "SELECT o.country, o.station_id, o.crs, c.start_decade, c.end_decade FROM basin_outlines o "
+    "JOIN coverage c ON c.country = o.country AND c.station_id = o.station_id",
+)
+FLAGGED_BASIN_POINTS_SQL = sql_text.with_ctes(
+    [sql_text.unusable_cte(), _EDGES, _MOMENTS, _RANK_NORM],
+    "SELECT r.station_id, r.count, r.norm_count, m.centroid_x, m.centroid_y FROM ranked r JOIN moments m "
+    "ON m.station_id = r.station_id WHERE m.country IN ('USA', 'CAN') "
+    "AND m.station_id NOT IN (SELECT station_id FROM unusable)",
+)
+BASIN_COHORT_MAP_SQL = sql_text.with_ctes(
+    [sql_text.unusable_cte(), sql_text.coverage_cte("flow_obs", "CAST(time AS DATE)"),
+     "b AS (SELECT c.country, c.station_id, c.start_decade, c.end_decade FROM coverage c "
+     "SEMI JOIN basin_outlines o ON o.country = c.country AND o.station_id = c.station_id "
+     "WHERE c.station_id NOT IN (SELECT station_id FROM unusable))",
+     "k AS (SELECT start_decade, end_decade, CAST(row_number() OVER (ORDER BY start_decade, end_decade) - 1 "
+     "AS INTEGER) AS cohort_index, printf('%d-%d (%d)', start_decade, end_decade, count(*)) AS cohort_label "
+     "FROM b GROUP BY start_decade, end_decade)"],
+    "SELECT b.country, b.station_id, b.start_decade, b.end_decade, k.cohort_index, k.cohort_label FROM b "
+    "JOIN k USING (start_decade, end_decade)",
+)

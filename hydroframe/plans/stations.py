@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hydroframe.functions.timecols import is_midnight
 from hydroframe.operators import files as fileops
 from hydroframe.operators import stations as st
+from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
 from hydroframe.sources.catalog import catalog_basins
 from hydroframe.sources.stations import normalize_country, pad_ranking_ids
@@ -134,3 +135,73 @@ def basin_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def listed_basins(catalog: DataFrame) -> DataFrame:
     """Basins of the configured countries that have a folder in the catalog."""
     return catalog_basins(catalog, COUNTRIES)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+_BASINS = "basins AS (SELECT DISTINCT country, station_id FROM catalog)"
+UNUSABLE_STATIONS_SQL = sql_text.with_ctes([sql_text.unusable_cte()], "SELECT * FROM unusable")
+USABLE_SITES_SQL = sql_text.with_ctes(
+    [sql_text.unusable_cte()],
+    "SELECT station_id, upper(trim(country)) AS country, station_name, latitude, longitude FROM gauge_sites "
+    "WHERE upper(trim(country)) IN ('USA', 'CAN') AND station_id NOT IN (SELECT station_id FROM unusable)",
+)
+KEEP_LISTED_SQL = (
+    "SELECT station_id, country, station_name FROM gauge_sites WHERE station_id IN ("
+    "SELECT regexp_replace(regexp_replace(value, '^[ \\t\\r\\n]+|[ \\t\\r\\n]+$', '', 'g'), '^[^_]*_', '') "
+    "FROM basin_lists WHERE list_name = 'allow')"
+)
+PAD_RANKING_IDS_SQL = ("SELECT basin, CASE WHEN length(basin) < 8 THEN lpad(basin, 8, '0') ELSE basin END "
+                       "AS station_id, count FROM failure_ranking")
+COUNTRY_COUNTS_SQL = (
+    "SELECT * FROM (SELECT upper(trim(country)) AS country, false AS is_total, count(*) AS n_sites "
+    "FROM gauge_sites GROUP BY upper(trim(country)) UNION ALL SELECT NULL, true, count(*) FROM gauge_sites) "
+    "ORDER BY n_sites DESC, country ASC NULLS FIRST, is_total"
+)
+STATIONS_BY_COUNTRY_SQL = sql_text.with_ctes(
+    [sql_text.catalog_cte()],
+    "SELECT country, list_sort(list(DISTINCT station_id)) AS station_ids, "
+    "CAST(count(DISTINCT station_id) AS INTEGER) AS n_stations FROM catalog GROUP BY country",
+)
+FILES_PER_SOURCE_SQL = sql_text.with_ctes(
+    [sql_text.catalog_cte(), sql_text.classified_cte(), _BASINS],
+    "SELECT b.country, b.station_id, s.source, coalesce(c.n, 0) AS n_files FROM basins b "
+    f"CROSS JOIN (SELECT unnest({[s.name for s in SOURCES]}) AS source) s "
+    "LEFT JOIN (SELECT country, station_id, source, count(*) AS n FROM classified "
+    "GROUP BY country, station_id, source) c ON c.country = b.country AND c.station_id = b.station_id "
+    "AND c.source = s.source",
+)
+FIRST_FILE_PER_SOURCE_SQL = sql_text.with_ctes(
+    [sql_text.catalog_cte(), sql_text.classified_cte()],
+    "SELECT country, station_id, source, min(file_name) AS file_name, arg_min(path, file_name) AS path "
+    "FROM classified GROUP BY country, station_id, source",
+)
+SOURCE_COMPLETENESS_SQL = sql_text.with_ctes(
+    [sql_text.catalog_cte(), sql_text.classified_cte(), _BASINS],
+    "SELECT country, station_id, CAST(coalesce(n, 0) AS INTEGER) AS n_sources, "
+    "CASE WHEN n = 4 THEN 'all' WHEN n = 1 THEN 'single' ELSE 'rejected' END AS status FROM basins "
+    "LEFT JOIN (SELECT country, station_id, count(DISTINCT source) AS n FROM classified "
+    "GROUP BY country, station_id) USING (country, station_id)",
+)
+COPY_ATTRIBUTES_SQL = (
+    "SELECT " + ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in (
+        "station_id", "country", "station_name", "latitude", "longitude", "drainage_area_km2", "elevation_m",
+        "region", "notes")) + " FROM gauge_sites"
+)
+_UNITS = " UNION ALL ".join(f"SELECT '{s.name}' AS src, station_id, upper(country) AS c, hru FROM {s.table}"
+                            for s in SOURCES)
+BASIN_SCREENING_SQL = sql_text.with_ctes(
+    [sql_text.unusable_cte(),
+     f"fs AS (SELECT station_id, count(*) AS n_sources, bool_or(nh >= 2) AS multi, min(c) AS dc FROM ("
+     f"SELECT src, station_id, count(DISTINCT hru) AS nh, min(c) AS c FROM ({_UNITS}) GROUP BY src, station_id) "
+     "GROUP BY station_id)",
+     "fl AS (SELECT station_id, bool_or(time = date_trunc('day', time)) AS has_target, min(upper(country)) AS dc "
+     "FROM flow_obs GROUP BY station_id)",
+     "si AS (SELECT station_id, min(upper(trim(country))) AS sc FROM gauge_sites GROUP BY station_id)",
+     "ids AS (SELECT station_id FROM si UNION SELECT station_id FROM fs UNION SELECT station_id FROM fl)",
+     "r AS (SELECT ids.station_id, coalesce(si.sc, CASE WHEN fs.dc IS NULL THEN fl.dc WHEN fl.dc IS NULL "
+     "THEN fs.dc ELSE least(fs.dc, fl.dc) END) AS country, ids.station_id IN (SELECT station_id FROM unusable) "
+     "AS unusable, CAST(coalesce(fs.n_sources, 0) AS INTEGER) AS n_sources, coalesce(fs.multi, false) AS multi_unit, "
+     "coalesce(fl.has_target, false) AS has_target FROM ids LEFT JOIN si USING (station_id) "
+     "LEFT JOIN fs USING (station_id) LEFT JOIN fl USING (station_id))"],
+    "SELECT *, (NOT unusable AND n_sources IN (1, 4) AND NOT multi_unit AND has_target) AS usable FROM r",
+)
