@@ -52,16 +52,21 @@ def align_daily(
     dailies: dict[ForcingSource, DataFrame],
     source_counts: tuple[int, ...],
     columns: tuple[str, ...] | None = None,
+    excluded_ids: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (basin, day) present in any admitted source.
 
     A basin is admitted when its number of sources with rows is in
     ``source_counts`` and each of those sources has a single spatial unit.
-    Columns of a source without that day are NULL; ``hru`` is dropped.
+    Stations listed in ``excluded_ids`` (column ``station_id``) are removed
+    first, by one anti join applied to the stacked rows before they are
+    shuffled. Columns of a source without that day are NULL; ``hru`` is dropped.
     """
     if columns is None:
         columns = tuple(c for s in dailies for c in s.daily_columns)
     stacked = stack_daily(dailies)
+    if excluded_ids is not None:
+        stacked = stacked.join(excluded_ids, "station_id", "left_anti")
     basin = Window.partitionBy(*KEY)
     n_sources = F.size(F.collect_set("source").over(basin))
     n_series = F.size(F.collect_set(F.struct("source", "hru")).over(basin))

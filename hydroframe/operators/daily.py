@@ -8,6 +8,10 @@ per-series property joined in as a column, so daily sources (stamped once a
 day) are relabelled to their day without being aggregated while hourly
 sources are reduced -- all in one plan over every basin.
 
+The day-level aggregate ("day state") is kept as sums and counts rather than
+means, so it can also be maintained incrementally by a streaming aggregation
+and finished the same way (see ``streaming.daily``).
+
 Missing values (NULL, with NaN turned to NULL on read) are skipped: a day
 whose values are all missing has total 0 and NULL mean, maximum and minimum.
 """
@@ -21,32 +25,47 @@ from hydroframe.operators.cadence import cadence_of, is_daily, with_steps
 from hydroframe.spec import SERIES_KEY, SUM_VARIABLES, ForcingSource
 
 
-def daily_aggregates(series: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:
-    """Per series and day: reduced and earliest-row value of every variable, and the day's times."""
+def day_state_columns(source: ForcingSource):
+    """Aggregate expressions of the day state of ``source`` (order-independent, mergeable)."""
     aggs = []
     for v in source.variables:
-        reduced = F.coalesce(F.sum(v), F.lit(0.0)) if v in SUM_VARIABLES else F.avg(v)
-        aggs += [reduced.alias(f"_{v}_reduced"), F.min_by(v, "time").alias(f"_{v}_first")]
+        aggs += [F.sum(v).alias(f"_{v}_sum"), F.count(v).alias(f"_{v}_n"),
+                 F.min_by(v, "time").alias(f"_{v}_first")]
     for v, hi, lo in source.extremes:
         aggs += [F.max(v).alias(hi), F.min(v).alias(lo)]
-    aggs.append(F.array_sort(F.collect_set("time")).alias("times"))
-    return series.groupBy(*keys, F.to_date("time").alias("date")).agg(*aggs)
+    aggs.append(F.collect_set("time").alias("times"))
+    return aggs
 
 
-def reduce_to_daily(series: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:
-    """Daily values of one source per series (``keys``) and day.
+def day_state(series: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:
+    """Per series and calendar day: sums, counts, earliest-row values, extremes and distinct times."""
+    return series.groupBy(*keys, F.to_date("time").alias("date")).agg(*day_state_columns(source))
 
-    ``series`` is a scanned source (see ``sources.series.scan_forcing``).
-    Output columns: keys, ``date`` and the source's daily columns, named as in
-    the model-ready table (shared variables suffixed with the source).
-    """
-    days = with_steps(daily_aggregates(series, source, keys), keys)
+
+def finish_daily(days: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:
+    """Daily values from a day state: cadence per series, then relabel or reduce each variable."""
+    days = with_steps(days.withColumn("times", F.array_sort("times")), keys)
     cadence = cadence_of(days, keys)
     daily_step = is_daily()
     values = []
     for v in source.variables:
-        chosen = F.when(daily_step, F.col(f"_{v}_first")).otherwise(F.col(f"_{v}_reduced"))
+        total = F.coalesce(F.col(f"_{v}_sum"), F.lit(0.0))
+        if v in SUM_VARIABLES:
+            reduced = total
+        else:
+            reduced = F.try_divide(F.col(f"_{v}_sum"), F.col(f"_{v}_n").cast("double"))
+        chosen = F.when(daily_step, F.col(f"_{v}_first")).otherwise(reduced)
         values.append(chosen.cast("double").alias(source.daily_name(v)))
     for _, hi, lo in source.extremes:
         values += [F.col(hi).cast("double").alias(hi), F.col(lo).cast("double").alias(lo)]
     return days.join(cadence, list(keys), "left").select(*keys, "date", *values)
+
+
+def reduce_to_daily(series: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:
+    """Daily values of one source per series (``keys``) and day.
+
+    ``series`` is a scanned source (see ``sources.series.scan_forcing``).
+    Output columns: keys, ``date`` and the source's daily columns, named as in
+    the model-ready table (shared variables suffixed with the source).
+    """
+    return finish_daily(day_state(series, source, keys), source, keys)

@@ -4,14 +4,14 @@
 and day, the four forcing sources reduced to days and aligned, joined with
 the observed flow of that day. The plan:
 
-1. Unusable stations are removed from each raw series by an anti join with
-   the (small, planner-broadcast) exclusion ids, before any aggregation.
-2. Each source is reduced to days (``operators.daily``): one partial
+1. Each source is reduced to days (``operators.daily``): one partial
    aggregation over (basin, unit, day), a lag over day rows for the cadence.
-3. All sources are stacked and partitioned once by basin; admission (one or
-   all four sources, one unit each) and the per-day collapse reuse that
-   partitioning (``operators.align``).
-4. Midnight flow, deduplicated by stored position, is joined on (basin, day).
+2. All sources are stacked; unusable stations are removed by one anti join
+   with the (small, planner-broadcast) exclusion ids; the rows are
+   partitioned once by basin, and admission (one or all four sources, one
+   unit each) and the per-day collapse reuse that partitioning
+   (``operators.align``).
+3. Midnight flow, deduplicated by stored position, is joined on (basin, day).
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydroframe.operators.align import align_daily, attach_target, daily_flow, dedupe_target
 from hydroframe.operators.daily import reduce_to_daily
-from hydroframe.operators.stations import drop_unusable
+from hydroframe.operators.stations import unusable_stations
 from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
 from hydroframe.spec import DAILY_FORCING_COLUMNS, DAILY_VALUE_COLUMNS, DAYMET, EM_EARTH, ERA5, KEY, RDRS, SOURCES, ForcingSource
@@ -71,9 +71,9 @@ def attach_target_era5(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_daily_table_of(data: BasinData) -> DataFrame:
     """The model-ready daily table of a dataset (see module docs)."""
-    exclusions = data.exclusions()
-    dailies = {s: reduce_to_daily(drop_unusable(data.forcing(s), exclusions), s) for s in SOURCES}
-    aligned = align_daily(dailies, BUILDABLE_SOURCE_COUNTS, DAILY_FORCING_COLUMNS)
+    dailies = {s: reduce_to_daily(data.forcing(s), s) for s in SOURCES}
+    aligned = align_daily(dailies, BUILDABLE_SOURCE_COUNTS, DAILY_FORCING_COLUMNS,
+                          excluded_ids=unusable_stations(data.exclusions()))
     joined = attach_target(aligned, daily_flow(data.target()))
     return joined.select(*KEY, "date", *DAILY_VALUE_COLUMNS)
 
