@@ -36,40 +36,45 @@ from hydroframe.spec import KEY, SOURCES
 STATUS_COLUMNS = ("country", "station_id", "status", "n_sources", "n_rows")
 
 
-def basin_decisions(data: BasinData, committed: DataFrame) -> DataFrame:
-    """Status of every listed basin before building (``written`` means: to build now)."""
+def basin_decisions(data: BasinData, outputs: DataFrame, rebuild_committed: bool = False) -> DataFrame:
+    """Status of every listed basin before building (``written`` means: to build now).
+
+    ``outputs`` are the basins with output and whether it is hidden (see
+    ``sources.daily_tables.basins_with_output``). Unusable basins with output
+    are marked for retraction on every run, so a tombstone stays in force.
+    With ``rebuild_committed`` committed basins are built again (their folder
+    is replaced as a whole) instead of being skipped.
+    """
     catalog = data.catalog()
     listed = listed_basins(catalog)
     n = present_sources(catalog, data.classified())
     multi = multi_unit_basins(data.all_forcing()).select(*KEY).distinct().withColumn("multi", F.lit(True))
-    done = committed.select(*KEY).distinct().withColumn("committed", F.lit(True))
+    done = outputs.select(*KEY, (~F.col("hidden")).alias("committed"), F.lit(True).alias("has_output"))
     basins = (flag_unusable(listed.join(n, list(KEY), "left"), data.exclusions())
               .join(multi, list(KEY), "left")
               .join(done, list(KEY), "left"))
     n_src = F.coalesce(F.col("n_sources"), F.lit(0))
     committed_col = F.coalesce(F.col("committed"), F.lit(False))
+    skip = F.lit(False) if rebuild_committed else committed_col
     status = (F.when(F.col("unusable"), "excluded")
-              .when(committed_col, "skipped")
+              .when(skip, "skipped")
               .when(~n_src.isin(1, len(SOURCES)) | F.coalesce(F.col("multi"), F.lit(False)), "rejected")
               .otherwise("written"))
+    has_output = F.coalesce(F.col("has_output"), F.lit(False))
     return basins.select(*KEY, status.alias("status"), n_src.cast("int").alias("n_sources"),
-                         (F.col("unusable") & committed_col).alias("retract_candidate"))
+                         (F.col("unusable") & has_output).alias("retract_candidate"))
 
 
-def convert_dataset_to(spark: SparkSession, data_dir: str, out_root: str, retract: bool = True,
-                       batches: int = 1) -> DataFrame:
-    """Run one incremental conversion of ``data_dir`` into ``out_root``; return this run's status rows.
+def apply_decisions(spark: SparkSession, data: BasinData, out_root: str, decisions: DataFrame,
+                    run_id: str, retract: bool = True, batches: int = 1) -> DataFrame:
+    """Build and commit the basins marked ``written``, log every decision, return this run's rows.
 
     ``batches`` > 1 commits the basins to build in that many separate write
     jobs (basins bucketed by key hash), so a stop loses at most one bucket.
+    The log write replaces this run's log partition, so replaying a run (a
+    streaming batch after a restart) does not duplicate its rows.
     """
-    shared_dir(spark)
-    data = BasinData(spark, data_dir)
-    run_id = uuid.uuid4().hex
     run_seq = time.time_ns() // 1000
-    # Decisions are one row per basin; checkpointing computes them once and
-    # cuts the lineage before the write and the log reuse them.
-    decisions = basin_decisions(data, sink.committed_basins(spark, out_root)).checkpoint()
     to_build = decisions.where(F.col("status") == "written").select(*KEY)
     if to_build.take(1):
         daily = build_daily_table_of(data)
@@ -91,6 +96,17 @@ def convert_dataset_to(spark: SparkSession, data_dir: str, out_root: str, retrac
     return log.where(F.col("run_id") == run_id).select(*STATUS_COLUMNS)
 
 
+def convert_dataset_to(spark: SparkSession, data_dir: str, out_root: str, retract: bool = True,
+                       batches: int = 1) -> DataFrame:
+    """Run one incremental conversion of ``data_dir`` into ``out_root``; return this run's status rows."""
+    shared_dir(spark)
+    data = BasinData(spark, data_dir)
+    # Decisions are one row per basin; checkpointing computes them once and
+    # cuts the lineage before the write and the log reuse them.
+    decisions = basin_decisions(data, sink.basins_with_output(spark, out_root)).checkpoint()
+    return apply_decisions(spark, data, out_root, decisions, uuid.uuid4().hex, retract, batches)
+
+
 def convert_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """First conversion run into a new folder under the cluster's shared folder."""
     return convert_dataset_to(spark, data_dir, fresh_dir(spark, "converted"))

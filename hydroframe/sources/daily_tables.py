@@ -92,7 +92,10 @@ def read_status_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_status(rows: DataFrame, root: str) -> None:
-    rows.select(*STATUS_SCHEMA.fieldNames()).write.mode("append").parquet(status_dir(root))
+    """Add a run's decisions to the log; rewriting the same run replaces its rows."""
+    (rows.select(*STATUS_SCHEMA.fieldNames())
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(status_dir(root)))
 
 
 def latest_status(spark: SparkSession, root: str) -> DataFrame:
@@ -104,17 +107,24 @@ def latest_status(spark: SparkSession, root: str) -> DataFrame:
                     F.col("s.n_rows").alias("n_rows")))
 
 
-def committed_basins(spark: SparkSession, root: str) -> DataFrame:
-    """Basins with committed output that has not been retracted.
+def basins_with_output(spark: SparkSession, root: str) -> DataFrame:
+    """Every basin that has output (a committed folder or a logged build), and whether it is hidden.
 
-    A basin folder counts as committed even if the run stopped before logging
-    it; a logged 'written' basin counts even when it had no rows to write.
+    ``hidden`` is true for basins whose latest logged decision retracted
+    them. A basin folder counts even if its run stopped before logging it; a
+    logged build counts even when it had no rows to write.
     """
     latest = latest_status(spark, root)
-    logged = latest.where((F.col("status") == "written") & ~F.col("retracted")).select(*KEY)
-    retracted = latest.where(F.col("retracted")).select(*KEY)
-    on_disk = written_basins(spark, root).join(retracted, list(KEY), "left_anti")
-    return on_disk.unionByName(logged).distinct()
+    logged = latest.where(F.col("status").isin("written", "skipped")).select(*KEY)
+    outputs = written_basins(spark, root).unionByName(logged).distinct()
+    hidden = latest.where(F.col("retracted")).select(*KEY).withColumn("hidden", F.lit(True))
+    return (outputs.join(hidden, list(KEY), "left")
+            .select(*KEY, F.coalesce(F.col("hidden"), F.lit(False)).alias("hidden")))
+
+
+def committed_basins(spark: SparkSession, root: str) -> DataFrame:
+    """Basins with committed output that has not been retracted."""
+    return basins_with_output(spark, root).where(~F.col("hidden")).select(*KEY)
 
 
 def read_daily_tables(spark: SparkSession, root: str) -> DataFrame:
