@@ -78,7 +78,7 @@ def align_daily(
     # picks that source's value (or NULL) for every column.
     return (admitted
             .groupBy(*KEY, "date")
-            .agg(*[F.max(c).alias(c) for c in columns]))
+            .agg(*[F.expr(f"max(`{c}`) AS `{c}`") for c in columns]))
 
 
 def attach_target(aligned: DataFrame, flow: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroframe.functions.timecols import epoch_seconds
-from hydroframe.spec import SECONDS_PER_DAY, SERIES_KEY, SOURCES, ForcingSource
+from hydroframe.spec import SECONDS_PER_DAY, SERIES_KEY, ForcingSource
 
 SOURCE_SERIES_KEY = ("source",) + SERIES_KEY
 
@@ -143,7 +143,3 @@ def series_units(tables: dict[ForcingSource, DataFrame]) -> DataFrame:
 def multi_unit_basins(tables: dict[ForcingSource, DataFrame]) -> DataFrame:
     """Basins whose lumped forcing carries two or more spatial units in a source."""
     return series_units(tables).where(F.col("n_units") >= 2)
-
-
-def all_sources() -> tuple[ForcingSource, ...]:
-    return SOURCES

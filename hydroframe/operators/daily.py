@@ -21,20 +21,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydroframe.operators.cadence import cadence_of, is_daily, with_steps
-from hydroframe.spec import SERIES_KEY, SUM_VARIABLES, ForcingSource
+from hydroframe.operators.cadence import cadence_of, with_steps
+from hydroframe.spec import SECONDS_PER_DAY, SERIES_KEY, SUM_VARIABLES, ForcingSource
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
 def day_state_columns(source: ForcingSource):
-    """Aggregate expressions of the day state of ``source`` (order-independent, mergeable)."""
-    aggs = []
+    """Aggregate expressions of the day state of ``source`` (order-independent, mergeable).
+
+    Expressions are given as SQL text, one JVM call each, which keeps plan
+    construction fast for wide sources.
+    """
+    exprs = []
     for v in source.variables:
-        aggs += [F.sum(v).alias(f"_{v}_sum"), F.count(v).alias(f"_{v}_n"),
-                 F.min_by(v, "time").alias(f"_{v}_first")]
+        exprs += [f"sum({_q(v)}) AS {_q(f'_{v}_sum')}", f"count({_q(v)}) AS {_q(f'_{v}_n')}",
+                  f"min_by({_q(v)}, time) AS {_q(f'_{v}_first')}"]
     for v, hi, lo in source.extremes:
-        aggs += [F.max(v).alias(hi), F.min(v).alias(lo)]
-    aggs.append(F.collect_set("time").alias("times"))
-    return aggs
+        exprs += [f"max({_q(v)}) AS {_q(hi)}", f"min({_q(v)}) AS {_q(lo)}"]
+    exprs.append("collect_set(time) AS times")
+    return [F.expr(e) for e in exprs]
 
 
 def day_state(series: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:
@@ -42,23 +50,25 @@ def day_state(series: DataFrame, source: ForcingSource, keys: tuple[str, ...] =
     return series.groupBy(*keys, F.to_date("time").alias("date")).agg(*day_state_columns(source))
 
 
+def daily_value_exprs(source: ForcingSource) -> list[str]:
+    """SQL text of each daily column: the earliest row's value on a daily step, else the reduction."""
+    out = []
+    for v in source.variables:
+        s, n, first = _q(f"_{v}_sum"), _q(f"_{v}_n"), _q(f"_{v}_first")
+        reduced = f"coalesce({s}, 0D)" if v in SUM_VARIABLES else f"try_divide({s}, CAST({n} AS DOUBLE))"
+        out.append(f"CAST(CASE WHEN coalesce(step_seconds = {SECONDS_PER_DAY}, false) THEN {first} "
+                   f"ELSE {reduced} END AS DOUBLE) AS {_q(source.daily_name(v))}")
+    for _, hi, lo in source.extremes:
+        out += [f"CAST({_q(hi)} AS DOUBLE) AS {_q(hi)}", f"CAST({_q(lo)} AS DOUBLE) AS {_q(lo)}"]
+    return out
+
+
 def finish_daily(days: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:
     """Daily values from a day state: cadence per series, then relabel or reduce each variable."""
     days = with_steps(days.withColumn("times", F.array_sort("times")), keys)
     cadence = cadence_of(days, keys)
-    daily_step = is_daily()
-    values = []
-    for v in source.variables:
-        total = F.coalesce(F.col(f"_{v}_sum"), F.lit(0.0))
-        if v in SUM_VARIABLES:
-            reduced = total
-        else:
-            reduced = F.try_divide(F.col(f"_{v}_sum"), F.col(f"_{v}_n").cast("double"))
-        chosen = F.when(daily_step, F.col(f"_{v}_first")).otherwise(reduced)
-        values.append(chosen.cast("double").alias(source.daily_name(v)))
-    for _, hi, lo in source.extremes:
-        values += [F.col(hi).cast("double").alias(hi), F.col(lo).cast("double").alias(lo)]
-    return days.join(cadence, list(keys), "left").select(*keys, "date", *values)
+    return (days.join(cadence, list(keys), "left")
+            .selectExpr(*[_q(k) for k in keys], "date", *daily_value_exprs(source)))
 
 
 def reduce_to_daily(series: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:

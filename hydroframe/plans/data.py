@@ -22,9 +22,13 @@ class BasinData:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """The table as stored; read once per dataset object, so plans reuse one relation."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     def forcing(self, source: ForcingSource) -> DataFrame:
         """A source's series: fixed schema, NaN as NULL, unconfigured columns dropped."""

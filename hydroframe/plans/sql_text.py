@@ -8,8 +8,7 @@ same tables, registered as views under their table names.
 
 from __future__ import annotations
 
-from hydroframe.spec import (DAILY_FORCING_COLUMNS, SOURCES, SUM_VARIABLES, TARGET_FLAGS, UNUSABLE_REASON,
-                             ForcingSource)
+from hydroframe.spec import DAILY_FORCING_COLUMNS, SOURCES, SUM_VARIABLES, UNUSABLE_REASON, ForcingSource
 
 SHORT_NAMES = {"ERA5": "era5", "EM_Earth": "emearth", "RDRS": "rdrs", "daymet": "daymet"}
 
@@ -125,7 +124,3 @@ def classified_cte() -> str:
     return ("classified AS (SELECT path, country, station_id, file_name, source FROM "
             f"(SELECT *, CASE {cases} END AS source FROM catalog "
             "WHERE kind = 'forcing' AND NOT contains(file_name, '.tmp')) WHERE source IS NOT NULL)")
-
-
-def flag_columns() -> tuple[str, ...]:
-    return TARGET_FLAGS

@@ -22,13 +22,11 @@ def scan_forcing(raw: DataFrame, source: ForcingSource) -> DataFrame:
     without a key, time or configured variable column is rejected.
     """
     require_columns(raw, (*SERIES_KEY, "time", *source.variables), f"{source.name} forcing")
-    return raw.select(
-        F.col("country"),
-        F.col("station_id"),
-        F.col("hru").cast("long").alias("hru"),
-        _ntz("time").alias("time"),
-        *[nan_to_null(v).alias(v) for v in source.variables],
-        F.lit(source.name).alias("source"),
+    # SQL text per column: one JVM call each, which keeps wide scans cheap to plan.
+    values = [f"nanvl(CAST(`{v}` AS DOUBLE), CAST(NULL AS DOUBLE)) AS `{v}`" for v in source.variables]
+    return raw.selectExpr(
+        "country", "station_id", "CAST(hru AS BIGINT) AS hru", "CAST(time AS TIMESTAMP_NTZ) AS time",
+        *values, f"'{source.name}' AS source",
     )
 
 
