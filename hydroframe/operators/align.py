@@ -2,19 +2,18 @@
 
 Sources are aligned with a stack-then-aggregate plan rather than a chain of
 full outer joins: the daily rows of all sources are unioned (each source
-filling only its own columns), partitioned once by basin, and collapsed per
-(basin, day). Per-basin admission rules -- how many sources have rows, whether
-a source has more than one spatial unit -- are window aggregates over that
-same partitioning, so they cost no extra shuffle. Partitions hold a basin's
-daily rows, bounded by the calendar (about 365 rows per source and year),
-however many raw rows the basin has.
+filling only its own columns) and collapsed per (basin, day) by one
+partial-aggregated shuffle. Per-basin admission rules -- how many sources
+have rows, whether a source has more than one spatial unit -- come from the
+distinct (basin, source, unit) triples, one small row set per basin, joined
+back by key; no step gathers a basin's rows in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroframe.functions.timecols import is_midnight
@@ -48,16 +47,39 @@ def stack_daily(dailies: dict[ForcingSource, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def source_units(series: dict[ForcingSource, DataFrame]) -> DataFrame:
+    """Distinct (basin, source, unit) triples of scanned series: one narrow partial aggregate."""
+    parts = [df.select(*KEY, F.lit(s.name).alias("source"), "hru") for s, df in series.items()]
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def admitted_basins(units: DataFrame, source_counts: tuple[int, ...]) -> DataFrame:
+    """Basins whose number of sources with rows is in ``source_counts``, one unit per source.
+
+    ``units`` are distinct (basin, source, unit) triples -- a handful of rows
+    per basin -- so a basin with very many units or days never gathers its
+    rows in one task.
+    """
+    per_basin = units.groupBy(*KEY).agg(F.count_distinct("source").alias("_n_sources"),
+                                        F.count(F.lit(1)).alias("_n_series"))
+    return (per_basin
+            .where(F.col("_n_sources").isin(*source_counts) & (F.col("_n_series") == F.col("_n_sources")))
+            .select(*KEY))
+
+
 def align_daily(
     dailies: dict[ForcingSource, DataFrame],
     source_counts: tuple[int, ...],
     columns: tuple[str, ...] | None = None,
     excluded_ids: DataFrame | None = None,
+    units: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (basin, day) present in any admitted source.
 
     A basin is admitted when its number of sources with rows is in
-    ``source_counts`` and each of those sources has a single spatial unit.
+    ``source_counts`` and each of those sources has a single spatial unit;
+    ``units`` (see ``source_units``) gives the (basin, source, unit) triples,
+    taken from the daily rows when absent.
     Stations listed in ``excluded_ids`` (column ``station_id``) are removed
     first, by one anti join applied to the stacked rows before they are
     shuffled. Columns of a source without that day are NULL; ``hru`` is dropped.
@@ -67,13 +89,9 @@ def align_daily(
     stacked = stack_daily(dailies)
     if excluded_ids is not None:
         stacked = stacked.join(excluded_ids, "station_id", "left_anti")
-    basin = Window.partitionBy(*KEY)
-    n_sources = F.size(F.collect_set("source").over(basin))
-    n_series = F.size(F.collect_set(F.struct("source", "hru")).over(basin))
-    admitted = (stacked
-                .withColumn("_n_sources", n_sources)
-                .withColumn("_n_series", n_series)
-                .where(F.col("_n_sources").isin(*source_counts) & (F.col("_n_series") == F.col("_n_sources"))))
+    if units is None:
+        units = stacked.select(*KEY, "source", "hru").distinct()
+    admitted = stacked.join(admitted_basins(units, source_counts), list(KEY), "left_semi")
     # Each source holds at most one row per (basin, day) here, so max() just
     # picks that source's value (or NULL) for every column.
     return (admitted

@@ -104,28 +104,29 @@ def forcing_gaps(tables: dict[ForcingSource, DataFrame]) -> DataFrame:
                     (F.floor(F.col("gap") / F.col("step_seconds")) - 1).cast("long").alias("n_missing")))
 
 
+def value_fingerprint(columns: tuple[str, ...]):
+    """64-bit hash of a row's values as stored, NULL and NaN told apart, all NaNs alike."""
+    return F.xxhash64(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")) for c in columns])
+
+
 def forcing_repeats(raw_tables: dict[ForcingSource, DataFrame]) -> DataFrame:
     """Timestamps stored more than once in a series, and whether the copies agree.
 
-    Works on values as stored (NaN and NULL distinct): copies agree in a
-    variable when all are NULL, or none is NULL and the smallest equals the
-    largest (NaN equals NaN in Spark's ordering). One partial-aggregated pass.
+    Works on values as stored (NaN and NULL distinct). Each row carries a
+    fingerprint of its variables, so the shuffle moves the key and three
+    numbers per (series, time) instead of every value: copies agree when the
+    smallest and largest fingerprint are equal. Equal copies always agree;
+    differing copies are told apart unless their 64-bit hashes collide
+    (probability 2^-64 per pair).
     """
     parts = []
     for s, df in raw_tables.items():
-        n = F.count(F.lit(1))
-        aggs = [n.alias("n_rows")]
-        checks = []
-        for v in s.variables:
-            aggs += [F.count(v).alias(f"_{v}_n"), F.min(v).alias(f"_{v}_lo"), F.max(v).alias(f"_{v}_hi")]
-            checks.append((F.col(f"_{v}_n") == 0)
-                          | ((F.col(f"_{v}_n") == F.col("n_rows")) & (F.col(f"_{v}_lo") == F.col(f"_{v}_hi"))))
-        identical = reduce(lambda a, b: a & b, checks)
+        fp = value_fingerprint(s.variables)
         parts.append(df.groupBy(*SERIES_KEY, F.col("time").cast("timestamp_ntz").alias("time"))
-                     .agg(*aggs)
+                     .agg(F.count(F.lit(1)).alias("n_rows"), F.min(fp).alias("_lo"), F.max(fp).alias("_hi"))
                      .where(F.col("n_rows") >= 2)
                      .select(F.lit(s.name).alias("source"), *SERIES_KEY, "time", "n_rows",
-                             identical.alias("identical")))
+                             (F.col("_lo") == F.col("_hi")).alias("identical")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydroframe.operators.align import align_daily, attach_target, daily_flow, dedupe_target
+from hydroframe.operators.align import align_daily, attach_target, daily_flow, dedupe_target, source_units
 from hydroframe.operators.daily import reduce_to_daily
 from hydroframe.operators.stations import unusable_stations
 from hydroframe.plans import sql_text
@@ -57,14 +57,16 @@ def align_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer alignment on (basin, day) of the four daily sources, for basins having all four."""
     data = BasinData(spark, data_dir)
     dailies = {s: daily_of(data, s) for s in SOURCES}
-    aligned = align_daily(dailies, (len(SOURCES),), DAILY_FORCING_COLUMNS)
+    aligned = align_daily(dailies, (len(SOURCES),), DAILY_FORCING_COLUMNS,
+                          units=source_units(data.all_forcing()))
     return aligned.select(*KEY, "date", *DAILY_FORCING_COLUMNS)
 
 
 def attach_target_era5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ERA5 forcing (single-unit basins) joined with daily midnight flow."""
     data = BasinData(spark, data_dir)
-    aligned = align_daily({ERA5: daily_of(data, ERA5)}, (1,), ERA5.daily_columns)
+    aligned = align_daily({ERA5: daily_of(data, ERA5)}, (1,), ERA5.daily_columns,
+                          units=source_units({ERA5: data.forcing(ERA5)}))
     joined = attach_target(aligned, daily_flow(data.target()))
     return joined.select(*KEY, "date", *ERA5.daily_columns, "q_obs")
 
@@ -73,7 +75,8 @@ def build_daily_table_of(data: BasinData) -> DataFrame:
     """The model-ready daily table of a dataset (see module docs)."""
     dailies = {s: reduce_to_daily(data.forcing(s), s) for s in SOURCES}
     aligned = align_daily(dailies, BUILDABLE_SOURCE_COUNTS, DAILY_FORCING_COLUMNS,
-                          excluded_ids=unusable_stations(data.exclusions()))
+                          excluded_ids=unusable_stations(data.exclusions()),
+                          units=source_units(data.all_forcing()))
     joined = attach_target(aligned, daily_flow(data.target()))
     return joined.select(*KEY, "date", *DAILY_VALUE_COLUMNS)
 

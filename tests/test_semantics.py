@@ -239,3 +239,18 @@ def test_nan_is_missing_for_every_bit_pattern(spark):
     assert math.isnan(negative_nan)
     df = forcing(spark, ERA5, [("00000001", 1, T0, {"t": negative_nan})])
     assert df.first().t is None
+
+
+def test_repeats_tell_null_nan_and_values_apart(spark):
+    from hydroframe.operators.cadence import forcing_repeats
+
+    t1, t2, t3, t4 = hours(0, 1, 2, 3)
+    rows = [(t1, NAN, 1.0), (t1, NAN, 1.0),      # identical, NaN equals NaN
+            (t2, None, 1.0), (t2, NAN, 1.0),     # NULL is not NaN
+            (t3, None, 1.0), (t3, 1.0, None),    # values swapped between columns
+            (t4, 2.0, 3.0), (t4, 2.0, 3.0), (t4, 2.0, 3.0)]
+    raw = spark.createDataFrame([("USA", "00000001", 1, t, a, b) for t, a, b in rows],
+                                "country string, station_id string, hru long, time timestamp_ntz, "
+                                "prcp float, tmean float")
+    got = {r.time: (r.n_rows, r.identical) for r in forcing_repeats({EM_EARTH: raw}).collect()}
+    assert got == {t1: (2, True), t2: (2, False), t3: (2, False), t4: (3, True)}
