@@ -66,7 +66,7 @@ def basin_decisions(data: BasinData, outputs: DataFrame, rebuild_committed: bool
 
 
 def apply_decisions(spark: SparkSession, data: BasinData, out_root: str, decisions: DataFrame,
-                    run_id: str, retract: bool = True, batches: int = 1) -> DataFrame:
+                    run_id: str, retract: bool = True, batches: int = 1, fmt: str = "csv") -> DataFrame:
     """Build and commit the basins marked ``written``, log every decision, return this run's rows.
 
     ``batches`` > 1 commits the basins to build in that many separate write
@@ -82,8 +82,8 @@ def apply_decisions(spark: SparkSession, data: BasinData, out_root: str, decisio
             keys = to_build
             if batches > 1:
                 keys = to_build.where(F.pmod(F.xxhash64(*KEY), F.lit(batches)) == b)
-            sink.write_daily_tables(daily.join(keys, list(KEY), "left_semi"), out_root)
-    counts = (sink.read_daily_tables(spark, out_root).join(to_build, list(KEY), "left_semi")
+            sink.write_daily_tables(daily.join(keys, list(KEY), "left_semi"), out_root, fmt)
+    counts = (sink.read_daily_tables(spark, out_root, fmt).join(to_build, list(KEY), "left_semi")
               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_written")))
     rows = (decisions.join(counts, list(KEY), "left")
             .select(*KEY, "status", "n_sources",
@@ -97,14 +97,18 @@ def apply_decisions(spark: SparkSession, data: BasinData, out_root: str, decisio
 
 
 def convert_dataset_to(spark: SparkSession, data_dir: str, out_root: str, retract: bool = True,
-                       batches: int = 1) -> DataFrame:
-    """Run one incremental conversion of ``data_dir`` into ``out_root``; return this run's status rows."""
+                       batches: int = 1, fmt: str = "csv") -> DataFrame:
+    """Run one incremental conversion of ``data_dir`` into ``out_root``; return this run's status rows.
+
+    ``fmt`` chooses the daily tables' file format (``csv`` or ``parquet``);
+    keep one format per output folder.
+    """
     shared_dir(spark)
     data = BasinData(spark, data_dir)
     # Decisions are one row per basin; checkpointing computes them once and
     # cuts the lineage before the write and the log reuse them.
     decisions = basin_decisions(data, sink.basins_with_output(spark, out_root)).checkpoint()
-    return apply_decisions(spark, data, out_root, decisions, uuid.uuid4().hex, retract, batches)
+    return apply_decisions(spark, data, out_root, decisions, uuid.uuid4().hex, retract, batches, fmt)
 
 
 def convert_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

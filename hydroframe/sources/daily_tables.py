@@ -56,12 +56,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_daily_tables(daily: DataFrame, root: str) -> None:
+FORMATS = ("csv", "parquet")
+
+
+def write_daily_tables(daily: DataFrame, root: str, fmt: str = "csv") -> None:
     """Write daily rows under their basin's folder, each basin sorted by date.
 
     One shuffle groups a basin's rows (bounded by its number of days) so each
-    basin folder receives one sorted file.
+    basin folder receives one sorted file. ``fmt`` is ``csv`` (with a header,
+    one table per basin as modelling tools expect) or ``parquet`` (for large
+    runs: typed, compressed, with row counts in the file footers).
     """
+    if fmt not in FORMATS:
+        raise ValueError(f"format {fmt!r} not in {FORMATS}")
     (daily.select("date", *DAILY_VALUE_COLUMNS, *KEY)
      .repartition(*KEY)
      .sortWithinPartitions(*KEY, "date")
@@ -69,7 +76,8 @@ def write_daily_tables(daily: DataFrame, root: str) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .option("header", True)
      .partitionBy(*KEY)
-     .csv(daily_dir(root)))
+     .format(fmt)
+     .save(daily_dir(root)))
 
 
 def written_basins(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +135,7 @@ def committed_basins(spark: SparkSession, root: str) -> DataFrame:
     return basins_with_output(spark, root).where(~F.col("hidden")).select(*KEY)
 
 
-def read_daily_tables(spark: SparkSession, root: str) -> DataFrame:
+def read_daily_tables(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     """Committed daily rows of all basins, key taken from each file's folder.
 
     The schema is explicit, so station ids keep their leading zeros and values
@@ -136,6 +144,6 @@ def read_daily_tables(spark: SparkSession, root: str) -> DataFrame:
     d = daily_dir(root)
     if not path_exists(spark, d):
         return spark.createDataFrame([], DAILY_SCHEMA).select(*KEY, "date", *DAILY_VALUE_COLUMNS)
-    rows = spark.read.schema(DAILY_SCHEMA).option("header", True).csv(d)
+    rows = spark.read.schema(DAILY_SCHEMA).option("header", True).format(fmt).load(d)
     retracted = latest_status(spark, root).where(F.col("retracted")).select(*KEY)
     return rows.join(retracted, list(KEY), "left_anti").select(*KEY, "date", *DAILY_VALUE_COLUMNS)

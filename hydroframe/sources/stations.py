@@ -38,3 +38,20 @@ def normalize_country(col: str = "country"):
 def pad_ranking_ids(ranking: DataFrame) -> DataFrame:
     """Ranking rows with ``station_id``: the basin id left-padded with zeros to 8 characters."""
     return ranking.select("basin", pad_station_id("basin").alias("station_id"), "count")
+
+
+def read_station_csv(spark, path: str, schema: str | None = None, id_columns: tuple[str, ...] = ("station_id",)):
+    """Read a station CSV (exclusions, metadata, rankings, coverage) with a header.
+
+    With a ``schema`` (DDL string) types are fixed; without one every column
+    is read as text. Either way identifier columns are strings, so inference
+    never strips their leading zeros.
+    """
+    reader = spark.read.option("header", True)
+    df = reader.schema(schema).csv(path) if schema else reader.option("inferSchema", False).csv(path)
+    return df.select(*[F.col(c).cast("string").alias(c) if c in id_columns else F.col(c) for c in df.columns])
+
+
+def read_id_list_file(spark, path: str, list_name: str):
+    """Read an id file (one id per line) as id-list lines named ``list_name``."""
+    return spark.read.text(path).select(F.lit(list_name).alias("list_name"), F.col("value"))

@@ -87,3 +87,12 @@ def test_retraction_hides_newly_excluded_basin(spark, scratch):
     keys = {(r.country, r.station_id) for r in read_daily_tables(spark, scratch).select("country", "station_id")
             .distinct().collect()}
     assert victim not in keys, "a retraction stays in force on later runs"
+
+
+def test_parquet_output_round_trip(spark, scratch):
+    d = data_dir("sf0.001")
+    status = _status(convert_dataset_to(spark, d, scratch, fmt="parquet", batches=2))
+    back = read_daily_tables(spark, scratch, "parquet")
+    built = build_daily_table(spark, d)
+    assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
+    assert sum(n or 0 for s, _, n in status.values() if s == "written") == built.count()
