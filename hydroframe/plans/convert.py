@@ -20,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.operators.cadence import multi_unit_basins
+from hydroframe.operators.align import source_units
 from hydroframe.operators.files import pending_basins as pending_of
 from hydroframe.operators.files import present_sources
 from hydroframe.operators.files import stale_outputs as stale_of
@@ -48,7 +48,8 @@ def basin_decisions(data: BasinData, outputs: DataFrame, rebuild_committed: bool
     catalog = data.catalog()
     listed = listed_basins(catalog)
     n = present_sources(catalog, data.classified())
-    multi = multi_unit_basins(data.all_forcing()).select(*KEY).distinct().withColumn("multi", F.lit(True))
+    multi = (source_units(data.all_forcing()).groupBy(*KEY, "source").count()
+             .where(F.col("count") >= 2).select(*KEY).distinct().withColumn("multi", F.lit(True)))
     done = outputs.select(*KEY, (~F.col("hidden")).alias("committed"), F.lit(True).alias("has_output"))
     basins = (flag_unusable(listed.join(n, list(KEY), "left"), data.exclusions())
               .join(multi, list(KEY), "left")
