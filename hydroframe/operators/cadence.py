@@ -94,9 +94,11 @@ def forcing_gaps(tables: dict[ForcingSource, DataFrame]) -> DataFrame:
     ``n_missing`` is how many whole steps fit strictly inside the gap.
     """
     days = with_steps(day_times(_source_times(tables), SOURCE_SERIES_KEY), SOURCE_SERIES_KEY)
-    steps = step_rows(days, SOURCE_SERIES_KEY)
     cadence = cadence_of(days, SOURCE_SERIES_KEY)
-    return (steps.join(cadence, list(SOURCE_SERIES_KEY))
+    # The step is joined to day rows (both sides keep the series partitioning
+    # of the lag window) before the day's steps are exploded.
+    steps = step_rows(days.join(cadence, list(SOURCE_SERIES_KEY)), SOURCE_SERIES_KEY + ("step_seconds",))
+    return (steps
             .where(F.col("gap") > F.col("step_seconds"))
             .select(*SOURCE_SERIES_KEY,
                     F.col("prev").alias("gap_start"),

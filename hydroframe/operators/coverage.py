@@ -146,7 +146,10 @@ def coverage_histogram(coverage: DataFrame, bins: int = HISTOGRAM_BINS) -> DataF
     guess = F.least(F.greatest(F.floor((F.col("value") - F.col("lo")) / w) + 1, F.lit(1)), F.lit(bins))
     lower_of = F.col("lo") + (F.col("_b") - 1) * w
     upper_of = F.col("lo") + F.col("_b") * w
-    binned = (values.join(bounds, ["country", "measure"])
+    # Bounds hold one row per country and measure (a bounded table), so every
+    # basin's values meet them in a broadcast join instead of a shuffle keyed
+    # by a handful of (country, measure) values.
+    binned = (values.join(F.broadcast(bounds), ["country", "measure"])
               .withColumn("_b", guess)
               .withColumn("_b", F.when((F.col("value") < lower_of) & (F.col("_b") > 1), F.col("_b") - 1)
                           .when((F.col("value") >= upper_of) & (F.col("_b") < bins), F.col("_b") + 1)
