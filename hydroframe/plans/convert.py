@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from hydroframe.operators.align import source_units
 from hydroframe.operators.files import pending_basins as pending_of
 from hydroframe.operators.files import present_sources
+from hydroframe.operators.keys import key_filter
 from hydroframe.operators.files import stale_outputs as stale_of
 from hydroframe.operators.stations import flag_unusable
 from hydroframe.plans.daily_table import build_daily_table_of
@@ -78,12 +79,11 @@ def apply_decisions(spark: SparkSession, data: BasinData, out_root: str, decisio
     run_seq = time.time_ns() // 1000
     to_build = decisions.where(F.col("status") == "written").select(*KEY)
     if to_build.take(1):
-        daily = build_daily_table_of(data)
         for b in range(batches):
             keys = to_build
             if batches > 1:
                 keys = to_build.where(F.pmod(F.xxhash64(*KEY), F.lit(batches)) == b)
-            sink.write_daily_tables(daily.join(keys, list(KEY), "left_semi"), out_root, fmt)
+            sink.write_daily_tables(build_daily_table_of(data, key_filter(keys)), out_root, fmt)
     counts = (sink.read_daily_tables(spark, out_root, fmt).join(to_build, list(KEY), "left_semi")
               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_written")))
     rows = (decisions.join(counts, list(KEY), "left")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hydroframe.operators.align import align_daily, attach_target, daily_flow, dedupe_target, source_units
 from hydroframe.operators.daily import reduce_to_daily
+from hydroframe.operators.keys import restrict
 from hydroframe.operators.stations import unusable_stations
 from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
@@ -71,13 +72,19 @@ def attach_target_era5(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(*KEY, "date", *ERA5.daily_columns, "q_obs")
 
 
-def build_daily_table_of(data: BasinData) -> DataFrame:
-    """The model-ready daily table of a dataset (see module docs)."""
-    dailies = {s: reduce_to_daily(data.forcing(s), s) for s in SOURCES}
+def build_daily_table_of(data: BasinData, basins: DataFrame | None = None) -> DataFrame:
+    """The model-ready daily table of a dataset (see module docs).
+
+    With ``basins`` (basin keys, see ``operators.keys.key_filter``) only those
+    basins are built: the keys filter the raw scans, so the work is
+    proportional to the basins asked for.
+    """
+    forcing = {s: restrict(data.forcing(s), basins) for s in SOURCES}
+    dailies = {s: reduce_to_daily(df, s) for s, df in forcing.items()}
     aligned = align_daily(dailies, BUILDABLE_SOURCE_COUNTS, DAILY_FORCING_COLUMNS,
                           excluded_ids=unusable_stations(data.exclusions()),
-                          units=source_units(data.all_forcing()))
-    joined = attach_target(aligned, daily_flow(data.target()))
+                          units=source_units(forcing))
+    joined = attach_target(aligned, daily_flow(restrict(data.target(), basins)))
     return joined.select(*KEY, "date", *DAILY_VALUE_COLUMNS)
 
 
