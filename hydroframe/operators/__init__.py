@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame building blocks, with key and time columns as parameters."""
