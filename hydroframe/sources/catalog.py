@@ -24,6 +24,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Uses the binary-file source with only the path selected, so file contents
     are never read; the listing itself runs distributed over the file system.
+    Like every Spark file listing it skips hidden names (starting with ``.``
+    or ``_``), such as ``.DS_Store``.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(root).select("path"))

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hydroframe.plans.training import sequences, train_and_evaluate
-from hydroframe.spec import DAILY_FORCING_COLUMNS, KEY, TARGET_VARIABLE
+from hydroframe.spec import DAILY_FORCING_COLUMNS, TARGET_VARIABLE
 
 
 def _synthetic_daily(spark, n_days: int = 400, seed: int = 3):
