@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hydroframe.operators.daily import day_state, finish_daily
 from hydroframe.session import fresh_dir
+from hydroframe.sources.daily_tables import path_exists
 from hydroframe.sources.series import scan_forcing
 from hydroframe.spec import ERA5, SERIES_KEY, ForcingSource
 
@@ -59,14 +60,50 @@ def start_daily_stream(raw_stream: DataFrame, source: ForcingSource, root: str,
     return writer.start()
 
 
-def read_daily(spark: SparkSession, root: str, source: ForcingSource) -> DataFrame:
-    """Current daily values: the latest state of each day, finished like the batch job."""
+def snapshot_dir(root: str) -> str:
+    return f"{root.rstrip('/')}/snapshots"
+
+
+def _batches(spark: SparkSession, root: str) -> DataFrame:
+    # Partition values are read as text when type inference is off; batch ids must compare as numbers.
     states = spark.read.parquet(state_dir(root))
+    return states.withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+def _latest(states: DataFrame) -> DataFrame:
     cols = [c for c in states.columns if c not in (*SERIES_KEY, "date", "batch_id")]
-    latest = F.max_by(F.struct(*cols), "batch_id")
-    days = (states.groupBy(*SERIES_KEY, "date").agg(latest.alias("s"))
+    latest = F.max_by(F.struct(*cols, "batch_id"), "batch_id")
+    return (states.groupBy(*SERIES_KEY, "date").agg(latest.alias("s"))
             .select(*SERIES_KEY, "date", "s.*"))
-    return finish_daily(days, source)
+
+
+def current_states(spark: SparkSession, root: str) -> DataFrame:
+    """Latest state of every day: the newest snapshot merged with the batches written after it."""
+    batches = _batches(spark, root)
+    if not path_exists(spark, snapshot_dir(root)):
+        return _latest(batches)
+    snaps = spark.read.parquet(snapshot_dir(root)).withColumn("upto", F.col("upto").cast("long"))
+    upto = snaps.agg(F.max("upto")).first()[0]
+    newest = snaps.where(F.col("upto") == upto).drop("upto")
+    return _latest(newest.unionByName(batches.where(F.col("batch_id") > upto)))
+
+
+def compact_daily_state(spark: SparkSession, root: str) -> int:
+    """Write the current day states as a new snapshot; later reads skip the batches it covers.
+
+    The snapshot is a new folder named by the last batch it includes; batch
+    folders are left in place (readers prune them by batch id). Returns that
+    batch id.
+    """
+    upto = _batches(spark, root).agg(F.max("batch_id")).first()[0]
+    (current_states(spark, root).where(F.col("batch_id") <= upto)
+     .write.mode("errorifexists").parquet(f"{snapshot_dir(root)}/upto={upto}"))
+    return upto
+
+
+def read_daily(spark: SparkSession, root: str, source: ForcingSource) -> DataFrame:
+    """Current daily values: the latest state of each day, finished like the batch job."""
+    return finish_daily(current_states(spark, root).drop("batch_id"), source)
 
 
 def file_stream(spark: SparkSession, data_dir: str, source: ForcingSource,

@@ -16,7 +16,7 @@ from hydroframe.sources.daily_tables import read_daily_tables, read_status_log
 from hydroframe.sources.series import scan_forcing
 from hydroframe.spec import ERA5
 from hydroframe.streaming.convert import listing_stream, start_convert_stream
-from hydroframe.streaming.daily import file_stream, read_daily, start_daily_stream
+from hydroframe.streaming.daily import compact_daily_state, file_stream, read_daily, start_daily_stream
 from tests.conftest import data_dir
 from tests.datasets import read, variant
 
@@ -32,16 +32,20 @@ def _chunks(table: pa.Table, n: int, seed: int) -> list[pa.Table]:
 def test_stream_equals_batch_whatever_the_arrival(spark):
     src = data_dir("sf0.01")
     table = read(src, ERA5.table)
-    chunks = _chunks(table, 6, seed=7)
+    chunks = _chunks(table, 14, seed=7)
     arrivals = tempfile.mkdtemp(prefix="hydroframe-arrivals-")
     root = tempfile.mkdtemp(prefix="hydroframe-stream-")
     for i, c in enumerate(chunks[:3]):
         pq.write_table(c, os.path.join(arrivals, f"{ERA5.table}-{i:03d}.parquet"))
     start_daily_stream(file_stream(spark, arrivals, ERA5, max_files_per_trigger=1), ERA5, root).awaitTermination()
+    before = read_daily(spark, root, ERA5)
+    assert compact_daily_state(spark, root) == 2
+    after = read_daily(spark, root, ERA5)
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     # The query stops; later chunks arrive (including rows of days already seen); it restarts.
     for i, c in enumerate(chunks[3:], start=3):
         pq.write_table(c, os.path.join(arrivals, f"{ERA5.table}-{i:03d}.parquet"))
-    start_daily_stream(file_stream(spark, arrivals, ERA5, max_files_per_trigger=2), ERA5, root).awaitTermination()
+    start_daily_stream(file_stream(spark, arrivals, ERA5, max_files_per_trigger=1), ERA5, root).awaitTermination()
 
     streamed = read_daily(spark, root, ERA5)
     everything = scan_forcing(spark.read.option("pathGlobFilter", f"{ERA5.table}*.parquet").parquet(arrivals), ERA5)
