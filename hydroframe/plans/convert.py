@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from hydroframe.operators.align import source_units
 from hydroframe.operators.files import pending_basins as pending_of
 from hydroframe.operators.files import present_sources
-from hydroframe.operators.keys import key_filter
 from hydroframe.operators.files import stale_outputs as stale_of
+from hydroframe.operators.keys import key_filter
 from hydroframe.operators.stations import flag_unusable
-from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans import sql_text
+from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans.data import BasinData
 from hydroframe.plans.stations import listed_basins
 from hydroframe.session import fresh_dir, shared_dir
@@ -84,7 +84,10 @@ def apply_decisions(spark: SparkSession, data: BasinData, out_root: str, decisio
             if batches > 1:
                 keys = to_build.where(F.pmod(F.xxhash64(*KEY), F.lit(batches)) == b)
             sink.write_daily_tables(build_daily_table_of(data, key_filter(keys)), out_root, fmt)
-    counts = (sink.read_daily_tables(spark, out_root, fmt).join(to_build, list(KEY), "left_semi")
+    # Rows just written, read from the files themselves: a basin rebuilt after an
+    # earlier retraction still carries that tombstone until this run's log lands.
+    written = sink.read_daily_tables(spark, out_root, fmt, hide_retracted=False)
+    counts = (written.join(key_filter(to_build), list(KEY), "left_semi")
               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_written")))
     rows = (decisions.join(counts, list(KEY), "left")
             .select(*KEY, "status", "n_sources",

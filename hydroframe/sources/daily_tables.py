@@ -135,15 +135,18 @@ def committed_basins(spark: SparkSession, root: str) -> DataFrame:
     return basins_with_output(spark, root).where(~F.col("hidden")).select(*KEY)
 
 
-def read_daily_tables(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
+def read_daily_tables(spark: SparkSession, root: str, fmt: str = "csv", hide_retracted: bool = True) -> DataFrame:
     """Committed daily rows of all basins, key taken from each file's folder.
 
     The schema is explicit, so station ids keep their leading zeros and values
-    keep their types; retracted basins are left out.
+    keep their types; retracted basins are left out unless ``hide_retracted``
+    is off (as when a run counts the rows it has just written).
     """
     d = daily_dir(root)
     if not path_exists(spark, d):
         return spark.createDataFrame([], DAILY_SCHEMA).select(*KEY, "date", *DAILY_VALUE_COLUMNS)
     rows = spark.read.schema(DAILY_SCHEMA).option("header", True).format(fmt).load(d)
+    if not hide_retracted:
+        return rows.select(*KEY, "date", *DAILY_VALUE_COLUMNS)
     retracted = latest_status(spark, root).where(F.col("retracted")).select(*KEY)
     return rows.join(retracted, list(KEY), "left_anti").select(*KEY, "date", *DAILY_VALUE_COLUMNS)

@@ -96,3 +96,19 @@ def test_parquet_output_round_trip(spark, scratch):
     built = build_daily_table(spark, d)
     assert back.exceptAll(built).count() == 0 and built.exceptAll(back).count() == 0
     assert sum(n or 0 for s, _, n in status.values() if s == "written") == built.count()
+
+
+def test_basin_usable_again_is_rebuilt_and_visible(spark, scratch):
+    d = data_dir("sf0.01")
+    first = _status(convert_dataset_to(spark, d, scratch))
+    victim = sorted(k for k, (s, _, n) in first.items() if s == "written" and n)[0]
+    ex = read(d, "station_exclusions")
+    # Made-up exclusion row for the test, later withdrawn.
+    extra = pa.table({"country": [victim[0]], "station_id": [victim[1]], "missing": ["dv"],
+                      "reason": ["No discharge values available"]}, schema=ex.schema)
+    convert_dataset_to(spark, variant(d, {"station_exclusions": pa.concat_tables([ex, extra])}), scratch).count()
+    again = _status(convert_dataset_to(spark, d, scratch))
+    assert again[victim] == first[victim], "a basin usable again is rebuilt with all its rows"
+    keys = {(r.country, r.station_id) for r in read_daily_tables(spark, scratch).select("country", "station_id")
+            .distinct().collect()}
+    assert victim in keys
