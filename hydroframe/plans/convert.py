@@ -137,6 +137,16 @@ def stale_outputs(data: BasinData, written: DataFrame) -> DataFrame:
     return stale_of(written, data.exclusions())
 
 
+def pending_in(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Basins a restart into ``out_root`` would build: listed, usable, without committed output."""
+    return pending_basins(BasinData(spark, data_dir), sink.committed_basins(spark, out_root))
+
+
+def stale_in(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Basins with visible output in ``out_root`` that the next run would retract."""
+    return stale_outputs(BasinData(spark, data_dir), sink.committed_basins(spark, out_root))
+
+
 # Reference SQL (DuckDB, tables as views under their names): the first run on an empty output.
 _UNITS = " UNION ALL ".join(f"SELECT '{s.name}' AS src, country, station_id, hru FROM {s.table}" for s in SOURCES)
 CONVERT_DATASET_SQL = sql_text.with_ctes(

@@ -112,3 +112,16 @@ def test_basin_usable_again_is_rebuilt_and_visible(spark, scratch):
     keys = {(r.country, r.station_id) for r in read_daily_tables(spark, scratch).select("country", "station_id")
             .distinct().collect()}
     assert victim in keys
+
+
+def test_pending_and_stale_from_an_output_folder(spark, scratch):
+    from hydroframe.plans.convert import pending_in, stale_in
+
+    d = data_dir("sf0.01")
+    before = {(r.country, r.station_id) for r in pending_in(spark, d, scratch).collect()}
+    status = _status(convert_dataset_to(spark, d, scratch))
+    written = {k for k, (s, _, _) in status.items() if s == "written"}
+    assert written <= before
+    after = {(r.country, r.station_id) for r in pending_in(spark, d, scratch).collect()}
+    assert after == before - written  # basins written with no rows count as committed too
+    assert stale_in(spark, d, scratch).count() == 0
