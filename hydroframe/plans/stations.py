@@ -13,7 +13,7 @@ from hydroframe.operators import stations as st
 from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
 from hydroframe.sources.catalog import catalog_basins
-from hydroframe.sources.stations import normalize_country, pad_ranking_ids
+from hydroframe.sources.stations import pad_ranking_ids
 from hydroframe.spec import COUNTRIES, SOURCES
 
 
@@ -106,7 +106,7 @@ def basin_screening_of(data: BasinData) -> DataFrame:
         F.min(F.upper("country")).alias("data_country"), F.bool_or(is_midnight("time")).alias("has_target"))
     parts.append(flow.select("station_id", "data_country", F.lit(0).alias("n_sources"),
                              F.lit(None).cast("boolean").alias("multi_unit"), "has_target"))
-    sites = data.sites().groupBy("station_id").agg(F.min(normalize_country()).alias("site_country"))
+    sites = data.sites().groupBy("station_id").agg(F.min(F.upper("country")).alias("site_country"))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
                      parts + [sites.withColumn("n_sources", F.lit(0))])
     per_station = stacked.groupBy("station_id").agg(
@@ -196,7 +196,7 @@ BASIN_SCREENING_SQL = sql_text.with_ctes(
      "GROUP BY station_id)",
      "fl AS (SELECT station_id, bool_or(time = date_trunc('day', time)) AS has_target, min(upper(country)) AS dc "
      "FROM flow_obs GROUP BY station_id)",
-     "si AS (SELECT station_id, min(upper(trim(country))) AS sc FROM gauge_sites GROUP BY station_id)",
+     "si AS (SELECT station_id, min(upper(country)) AS sc FROM gauge_sites GROUP BY station_id)",
      "ids AS (SELECT station_id FROM si UNION SELECT station_id FROM fs UNION SELECT station_id FROM fl)",
      "r AS (SELECT ids.station_id, coalesce(si.sc, CASE WHEN fs.dc IS NULL THEN fl.dc WHEN fl.dc IS NULL "
      "THEN fs.dc ELSE least(fs.dc, fl.dc) END) AS country, ids.station_id IN (SELECT station_id FROM unusable) "
