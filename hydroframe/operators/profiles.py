@@ -53,7 +53,7 @@ def daily_null_profile(daily: DataFrame, columns: tuple[str, ...] = DAILY_VALUE_
     """Per basin and value column of a daily table: number of rows and of NULL values."""
     wide = daily.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns],
+        *[F.expr(f"count_if(`{c}` IS NULL) AS `{c}`") for c in columns],
     )
     return (wide.unpivot([*KEY, "n_rows"], list(columns), "column_name", "n_missing")
             .select(*KEY, "column_name", "n_rows", F.col("n_missing").cast("long")))
