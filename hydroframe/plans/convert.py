@@ -30,7 +30,7 @@ from hydroframe.plans import sql_text
 from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans.data import BasinData
 from hydroframe.plans.stations import listed_basins
-from hydroframe.session import fresh_dir, shared_dir
+from hydroframe.session import fresh_dir, materialize, shared_dir
 from hydroframe.sources import daily_tables as sink
 from hydroframe.spec import KEY, SOURCES
 
@@ -109,9 +109,9 @@ def convert_dataset_to(spark: SparkSession, data_dir: str, out_root: str, retrac
     """
     shared_dir(spark)
     data = BasinData(spark, data_dir)
-    # Decisions are one row per basin; checkpointing computes them once and
+    # Decisions are one row per basin; materialising them computes them once and
     # cuts the lineage before the write and the log reuse them.
-    decisions = basin_decisions(data, sink.basins_with_output(spark, out_root)).checkpoint()
+    decisions = materialize(basin_decisions(data, sink.basins_with_output(spark, out_root)), "decisions")
     return apply_decisions(spark, data, out_root, decisions, uuid.uuid4().hex, retract, batches, fmt)
 
 

@@ -8,7 +8,7 @@ from hydroframe.operators import coverage as cov
 from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
-from hydroframe.session import shared_dir
+from hydroframe.session import materialize, shared_dir
 
 
 def flow_coverage(data: BasinData) -> DataFrame:
@@ -91,11 +91,11 @@ def write_coverage(coverage: DataFrame, out_dir: str) -> str:
 def write_coverage_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Coverage report of the daily tables: the coverage table and its country histograms, written.
 
-    The coverage is checkpointed (in the cluster's checkpoint folder) so the
-    daily tables are built once for both outputs.
+    The coverage is materialised in the cluster's shared folder so the daily
+    tables are built once for both outputs.
     """
     shared_dir(spark)
-    coverage = daily_table_coverage(build_daily_table_of(BasinData(spark, data_dir))).checkpoint()
+    coverage = materialize(daily_table_coverage(build_daily_table_of(BasinData(spark, data_dir))), "coverage")
     table = write_coverage(coverage, out_dir)
     hist_path = f"{out_dir.rstrip('/')}/coverage_histograms"
     (cov.coverage_histogram(coverage).orderBy("country", "measure", "bin")

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from hydroframe.functions.timecols import epoch_day
 from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans.data import BasinData
-from hydroframe.session import shared_dir
+from hydroframe.session import materialize, shared_dir
 from hydroframe.spec import DAILY_FORCING_COLUMNS, KEY, TARGET_VARIABLE
 
 LOOKBACK_DAYS = 7
@@ -115,7 +115,7 @@ def held_out_scores(model, test: DataFrame) -> DataFrame:
 def train_and_evaluate(daily: DataFrame, lookback: int = LOOKBACK_DAYS,
                        train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Fit on each basin's early days, report held-out skill per basin (with training sizes)."""
-    seqs = split_by_time(sequences(daily, lookback), train_fraction).checkpoint()
+    seqs = materialize(split_by_time(sequences(daily, lookback), train_fraction), "flow-sequences")
     train = seqs.where("is_train")
     if not train.take(1):
         return daily.sparkSession.createDataFrame(

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library is written for: adaptive execution (runtime
 # broadcast of small sides, partition coalescing, skew-join splitting), a fixed
@@ -76,3 +76,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of an exported table ``name`` under ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder of the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan once
+    (an eager checkpoint of an uncached plan runs its last stage twice), and
+    survives executor loss because the table lives on shared storage.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
