@@ -19,7 +19,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydroframe.functions.timecols import epoch_seconds
 from hydroframe.spec import SECONDS_PER_DAY, SERIES_KEY, ForcingSource
 
 SOURCE_SERIES_KEY = ("source",) + SERIES_KEY
@@ -40,14 +39,12 @@ def with_steps(days: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """
     w = Window.partitionBy(*keys).orderBy("date")
     prev_last = F.lag(F.element_at("times", -1)).over(w)
-
-    def step(t, i):
-        prev = F.when(i == 0, F.col("_prev_last")).otherwise(F.get(F.col("times"), i - 1))
-        return F.struct(prev.alias("prev"), t.alias("time"),
-                        (epoch_seconds(t) - epoch_seconds(prev)).cast("long").alias("gap"))
-
+    prev = "CASE WHEN i = 0 THEN _prev_last ELSE get(times, i - 1) END"
+    steps = F.expr(
+        f"transform(times, (t, i) -> named_struct('prev', {prev}, 'time', t, "
+        f"'gap', CAST(unix_timestamp(t) - unix_timestamp({prev}) AS BIGINT)))")
     return (days.withColumn("_prev_last", prev_last)
-            .withColumn("steps", F.transform("times", step))
+            .withColumn("steps", steps)
             .drop("_prev_last"))
 
 
