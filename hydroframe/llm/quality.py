@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+import string
 from collections import Counter
 from dataclasses import dataclass
 
@@ -15,28 +15,33 @@ from hydroframe.session import table_path
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = b"#*$%&|<>"
 LABELLED_ROWS = 4096
 TREES = 100
-SAMPLE = 256
+SAMPLE = 64  # small samples keep groups of like anomalies from hiding each other
 MAX_GOOD_LOST = 0.002
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SPACE = " \t\n\v\f\r"
-_MARKS = re.compile(r"[^\w\s]")
-_CAPITALS = re.compile(r"[A-Z]")
+_MARKS = string.punctuation.encode()
+_CAPITALS = string.ascii_uppercase.encode()
 
 
 def text_counts(text: str | None) -> tuple[list[int], list[float]]:
     """The counts named in ``COUNTS``, and the statistics that the forest splits on.
 
-    The statistics are shares (symbols, punctuation, capitals, repeated lines, repeated
-    words, distinct words) and the mean word length, so they compare short and long texts.
+    The statistics are the shares of symbols, ASCII punctuation and capitals among the characters,
+    and the mean word length, so they compare short and long texts. Repetition has a fixed limit.
     """
     text = text or ""
-    words = text.encode().split()
+    data = text.encode()
+    words = data.split()
+
+    def count(characters: bytes) -> int:
+        return len(data) - len(data.translate(None, characters))
+
     n = len(words)
     word_chars = len(text) - sum(map(text.count, _SPACE))
-    symbols = sum(map(text.count, SYMBOLS))
+    symbols = count(SYMBOLS)
     lines = Counter(line for line in text.split("\n") if line.strip(_SPACE))
     dup_lines = lines.total() - len(lines)
     repeated = 0
@@ -48,16 +53,8 @@ def text_counts(text: str | None) -> tuple[list[int], list[float]]:
                 if windows[window] > 1:
                     repeated += i + 3 - max(i, end)
                     end = i + 3
-    chars, count = max(word_chars, 1), max(n, 1)
-    shares = [
-        symbols / chars,
-        len(_MARKS.findall(text)) / chars,
-        len(_CAPITALS.findall(text)) / chars,
-        dup_lines / max(lines.total(), 1),
-        repeated / count,
-        len(set(words)) / count**0.9,
-        word_chars / count,
-    ]
+    chars = max(word_chars, 1)
+    shares = [symbols / chars, count(_MARKS) / chars, count(_CAPITALS) / chars, word_chars / max(n, 1)]
     return [n, word_chars, symbols, dup_lines, repeated], shares
 
 

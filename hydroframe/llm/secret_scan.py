@@ -205,10 +205,11 @@ def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the known ones, and all spans."""
     found = scan_secrets(spark.read.parquet(table_path(data_dir, "documents")))
-    counts = [
-        F.size(F.filter("known", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{kind}")
-        for i, (kind, *_) in enumerate(SHAPES)
-    ]
+
+    def count(rank: int, kind: str) -> Column:
+        return F.size(F.filter("known", lambda s: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(i, kind) for i, (kind, *_) in enumerate(SHAPES)]
     return found.select(
         "doc_id",
         *counts,
