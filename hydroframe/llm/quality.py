@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections import Counter
 from dataclasses import dataclass
@@ -17,9 +18,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 LABELLED_ROWS = 4096
-TREES = 100
+TREES = 300
 SAMPLE = 64  # small samples keep groups of like anomalies from hiding each other
-MAX_GOOD_LOST = 0.002
+MAX_GOOD_LOST = 0.001
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SPACE = " \t\n\v\f\r"
 _MARKS = string.punctuation.encode()
@@ -29,8 +30,8 @@ _CAPITALS = string.ascii_uppercase.encode()
 def text_counts(text: str | None) -> tuple[list[int], list[float]]:
     """The counts named in ``COUNTS``, and the statistics that the forest splits on.
 
-    The statistics are the shares of symbols, ASCII punctuation and capitals among the characters,
-    and the mean word length, so they compare short and long texts. Repetition has a fixed limit.
+    The statistics are logarithms of the shares of symbols, ASCII punctuation and capitals among the
+    characters, and of the mean word length, so they compare short and long texts. Repetition has a fixed limit.
     """
     text = text or ""
     data = text.encode()
@@ -55,7 +56,7 @@ def text_counts(text: str | None) -> tuple[list[int], list[float]]:
                     end = i + 3
     chars = max(word_chars, 1)
     shares = [symbols / chars, count(_MARKS) / chars, count(_CAPITALS) / chars, word_chars / max(n, 1)]
-    return [n, word_chars, symbols, dup_lines, repeated], shares
+    return [n, word_chars, symbols, dup_lines, repeated], [math.log(x + 0.01) for x in shares]
 
 
 def base_failed(counts: np.ndarray) -> np.ndarray:
