@@ -39,6 +39,7 @@ BLOCKS = CONTAINERS | {
 }
 # An opening tag ends these elements if they are still open inside the nearest container.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+HOST_PARTS = 64
 PROSE = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li"}
 
 
@@ -190,7 +191,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     def text_of(htmls: pd.Series, paths: pd.Series) -> pd.Series:
         return pd.Series([extract(h, p) for h, p in zip(htmls, paths)], dtype=object)
 
-    return pages.join(winners, "host", "left").select("page_id", "url", text_of("html", "path").alias("text"))
+    # a host can hold a large share of all pages, so its pages are dealt over several copies of its one winner
+    salted = winners.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    pages = pages.withColumn("salt", F.pmod(F.hash("page_id"), F.lit(HOST_PARTS)))
+    joined = pages.join(salted, ["host", "salt"], "left")
+    return joined.select("page_id", "url", text_of("html", "path").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
