@@ -9,7 +9,7 @@ from hydroframe.llm.text import word_count
 from hydroframe.session import materialize, table_path
 
 MAX_EPOCHS = 3
-ROWS_PER_SLICE = 5_000
+ROWS_PER_SLICE = 1_000
 SHUFFLE_SEED = 7
 
 
