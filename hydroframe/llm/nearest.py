@@ -17,9 +17,10 @@ from hydroframe.session import materialize, table_path
 TOP = 20
 SCALE = 64
 QUERY_EVERY = 20
+SAMPLED_ROWS = 2048
 CENTRES = 256
-ROWS_PER_CENTRE = 256
 ROWS_PER_NODE = 2048
+MAX_SEARCH_TASKS = 10_000
 LEAF = 128
 NODE = "dim int, side string, node long, centre array<double>, radius double, floor double, rows int, ids binary, vectors binary, worst binary"
 
@@ -105,12 +106,14 @@ def dual_search(
 def _nodes(rows: DataFrame, sample: dict[int, np.ndarray], k: int, side: str) -> DataFrame:
     """Top level of the index: rows near the same centre, packed into nodes of about ``ROWS_PER_NODE``."""
 
+    centres = min(CENTRES, max(1, rows.count() // ROWS_PER_NODE))
+
     @F.pandas_udf("long")
     def nearest(vectors: pd.Series) -> pd.Series:
         cells = np.zeros(len(vectors), np.int64)
         sizes = vectors.map(len).to_numpy()
         for dim in np.unique(sizes):
-            x, some = np.stack(vectors[sizes == dim]).astype(float), sample[int(dim)][:CENTRES]
+            x, some = np.stack(vectors[sizes == dim]).astype(float), sample[int(dim)][:centres]
             cells[sizes == dim] = ((some**2).sum(axis=1) - 2 * x @ some.T).argmin(axis=1)
         return pd.Series(cells)
 
@@ -151,41 +154,43 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
     that very many rows share costs no more than others.
 
     Queries and data are indexed alike in nodes with a centre and a covering radius. A score that the
-    kth match of each query surely reaches comes from a bounded sample of the data. Pairs
+    kth match of each query surely reaches comes from ``SAMPLED_ROWS`` rows of the data. Pairs
     of nodes whose bound is below it are discarded before any vectors meet; the others are searched by
-    cover trees within tasks.
+    cover trees, each pair in a task of its own.
     """
     same = Window.partitionBy("v").orderBy("vec_id")
     data = vectors.select("vec_id", "v").withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
     data = materialize(data.drop("copy"), "vectors")
-    size = min(CENTRES, max(1, data.count() // ROWS_PER_CENTRE))
     dims = Window.partitionBy(F.size("v")).orderBy(F.xxhash64("vec_id"), "vec_id")
-    drawn = data.withColumn("n", F.row_number().over(dims)).where(F.col("n") <= max(size, 4 * k + 4)).collect()
+    drawn = data.withColumn("n", F.row_number().over(dims)).where(F.col("n") <= SAMPLED_ROWS).collect()
     sample: dict[int, np.ndarray] = {}
     for dim in {len(r["v"]) for r in drawn}:
         sample[dim] = np.array([r["v"] for r in drawn if len(r["v"]) == dim], float)
     queries = queries.where(F.size("v").isin(list(sample))) if sample else queries.where("false")
-    q = _nodes(queries, sample, k, "query").alias("q")
-    d = _nodes(data, sample, k, "data").alias("d")
+    nodes = [materialize(_nodes(rows, sample, k, side), f"{side}-nodes") for rows, side in ((queries, "query"), (data, "data"))]
+    q, d = (n.select("dim", "node", "centre", "radius", "floor").alias(side) for n, side in zip(nodes, "qd"))
     highest = (
         _dot("q.centre", "d.centre")
         + F.col("q.radius") * F.sqrt(_dot("d.centre", "d.centre"))
         + F.col("d.radius") * F.sqrt(_dot("q.centre", "q.centre"))
         + F.col("q.radius") * F.col("d.radius")
     )
-    pairs = q.join(d, (F.col("q.dim") == F.col("d.dim")) & (highest * (1 + 1e-9) + 1e-6 >= F.col("q.floor")))
+    close = (F.col("q.dim") == F.col("d.dim")) & (highest * (1 + 1e-9) + 1e-6 >= F.col("q.floor"))
+    pairs = materialize(q.join(d, close).select("q.dim", F.col("q.node").alias("q_node"), F.col("d.node").alias("d_node")), "node-pairs")
+    for n, side in zip(nodes, "qd"):
+        content = n.select("dim", F.col("node").alias(f"{side}_node"), *(F.col(c).alias(f"{side}_{c}") for c in ("ids", "vectors", "worst")))
+        pairs = pairs.join(content, ["dim", f"{side}_node"])
+    pairs = pairs.repartition(min(MAX_SEARCH_TASKS, max(1, nodes[0].count() * nodes[1].count())), "q_node", "d_node")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for p in batch.itertuples(index=False):
                 x = np.frombuffer(p.q_vectors).reshape(-1, p.dim)
                 y = np.frombuffer(p.d_vectors).reshape(-1, p.dim)
-                found = dual_search(x, np.frombuffer(p.q_ids, np.int64), np.frombuffer(p.worst), y, np.frombuffer(p.d_ids, np.int64), k)
+                found = dual_search(x, np.frombuffer(p.q_ids, np.int64), np.frombuffer(p.q_worst), y, np.frombuffer(p.d_ids, np.int64), k)
                 yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    found = pairs.select(
-        "q.dim", "q.worst", *(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "qd" for c in ("ids", "vectors"))
-    ).mapInPandas(search, "query_id long, vec_id long, score long")
+    found = pairs.drop("d_worst").mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
