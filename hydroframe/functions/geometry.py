@@ -118,7 +118,8 @@ class AlbersEqualArea:
         q = (1 - self.e2) * (s / (1 - self.e2 * s * s)
                              - (1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s)))
         rho = self.a * F.sqrt(c - n * q) / n
-        theta = n * (F.radians(lon) - math.radians(self.lon0))
+        away = lon - self.lon0
+        theta = n * F.radians(away - 360 * F.round(away / 360))  # within half a turn of the central meridian
         return F.struct((rho * F.sin(theta)).alias("x"), (rho0 - rho * F.cos(theta)).alias("y"))
 
     def project_point_py(self, lon: float, lat: float) -> tuple[float, float]:
@@ -128,7 +129,7 @@ class AlbersEqualArea:
         s = math.sin(math.radians(lat))
         q = (1 - self.e2) * (s / (1 - self.e2 * s * s) - 1 / (2 * e) * math.log((1 - e * s) / (1 + e * s)))
         rho = self.a * math.sqrt(c - n * q) / n
-        theta = n * (math.radians(lon) - math.radians(self.lon0))
+        theta = n * math.radians(math.remainder(lon - self.lon0, 360))
         return rho * math.sin(theta), rho0 - rho * math.cos(theta)
 
     def project_rings(self, rings: Column | str) -> Column:

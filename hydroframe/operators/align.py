@@ -69,32 +69,24 @@ def admitted_basins(units: DataFrame, source_counts: tuple[int, ...]) -> DataFra
 
 def align_daily(
     dailies: dict[ForcingSource, DataFrame],
-    source_counts: tuple[int, ...],
+    source_counts: tuple[int, ...] | None = None,
     columns: tuple[str, ...] | None = None,
-    excluded_ids: DataFrame | None = None,
-    units: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per (basin, day) present in any admitted source.
-
-    A basin is admitted when its number of sources with rows is in
-    ``source_counts`` and each of those sources has a single spatial unit;
-    ``units`` (see ``source_units``) gives the (basin, source, unit) triples,
-    taken from the daily rows when absent.
-    Stations listed in ``excluded_ids`` (column ``station_id``) are removed
-    first, by one anti join applied to the stacked rows before they are
-    shuffled. Columns of a source without that day are NULL; ``hru`` is dropped.
+    """One row per (basin, day) present in any source.
+
+    With ``source_counts`` only admitted basins are kept (see ``admitted_basins``); a
+    build filters its series by admission before it reduces them, and leaves this out.
+    Columns of a source without that day are NULL; ``hru`` is dropped.
     """
     if columns is None:
         columns = tuple(c for s in dailies for c in s.daily_columns)
     stacked = stack_daily(dailies)
-    if excluded_ids is not None:
-        stacked = stacked.join(excluded_ids, "station_id", "left_anti")
-    if units is None:
+    if source_counts is not None:
         units = stacked.select(*KEY, "source", "hru").distinct()
-    admitted = stacked.join(admitted_basins(units, source_counts), list(KEY), "left_semi")
+        stacked = stacked.join(admitted_basins(units, source_counts), list(KEY), "left_semi")
     # Each source holds at most one row per (basin, day) here, so max() just
     # picks that source's value (or NULL) for every column.
-    return (admitted
+    return (stacked
             .groupBy(*KEY, "date")
             .agg(*[F.expr(f"max(`{c}`) AS `{c}`") for c in columns]))
 

@@ -3,25 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hydroframe.spec import KEY
 
-# Largest key set broadcast to every task (two short strings per row: a few MB).
-MAX_BROADCAST_KEYS = 200_000
 
+def restrict(df: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose basin is among ``keys`` (all rows when ``keys`` is None).
 
-def key_filter(keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Distinct basin keys, marked for broadcast when a count shows they are few enough.
-
-    The count is one small job over the key set; above the limit the keys are
-    joined by a regular (shuffled) semi join.
+    Keys are two short strings per basin, so the planner broadcasts them to the scan.
     """
-    distinct = keys.select(*KEY).distinct()
-    n = distinct.count()
-    return F.broadcast(distinct) if n <= max_broadcast else distinct
-
-
-def restrict(df: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """Rows of ``df`` whose basin is among ``keys`` (all rows when ``keys`` is None)."""
-    return df if keys is None else df.join(keys, list(KEY), "left_semi")
+    return df if keys is None else df.join(keys.select(*KEY), list(KEY), "left_semi")

@@ -24,47 +24,52 @@ from hydroframe.operators.align import source_units
 from hydroframe.operators.files import pending_basins as pending_of
 from hydroframe.operators.files import present_sources
 from hydroframe.operators.files import stale_outputs as stale_of
-from hydroframe.operators.keys import key_filter
+from hydroframe.operators.keys import restrict
 from hydroframe.operators.stations import flag_unusable
 from hydroframe.plans import sql_text
 from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans.data import BasinData
 from hydroframe.plans.stations import listed_basins
-from hydroframe.session import fresh_dir, materialize, shared_dir
+from hydroframe.session import fresh_dir, materialize, scratch_table, shared_dir
 from hydroframe.sources import daily_tables as sink
 from hydroframe.spec import KEY, SOURCES
 
 STATUS_COLUMNS = ("country", "station_id", "status", "n_sources", "n_rows")
 
 
-def basin_decisions(data: BasinData, outputs: DataFrame, rebuild_committed: bool = False) -> DataFrame:
+def basin_decisions(data: BasinData, outputs: DataFrame, rebuild_committed: bool = False,
+                    basins: DataFrame | None = None) -> DataFrame:
     """Status of every listed basin before building (``written`` means: to build now).
 
-    ``outputs`` are the basins with output and whether it is hidden (see
-    ``sources.daily_tables.basins_with_output``). Unusable basins with output
-    are marked for retraction on every run, so a tombstone stays in force.
-    With ``rebuild_committed`` committed basins are built again (their folder
-    is replaced as a whole) instead of being skipped.
+    ``outputs`` are the basins with output and whether it is hidden or retracted (see
+    ``sources.daily_tables.basins_with_output``). With ``rebuild_committed`` committed
+    basins are built again (their folder is replaced as a whole) instead of being
+    skipped; with ``basins`` only those are decided. Forcing tables are read only for
+    basins that file counts and exclusions leave open, and not at all if there are none.
     """
     catalog = data.catalog()
-    listed = listed_basins(catalog)
+    listed = restrict(listed_basins(catalog), basins)
     n = present_sources(catalog, data.classified())
-    multi = (source_units(data.all_forcing()).groupBy(*KEY, "source").count()
-             .where(F.col("count") >= 2).select(*KEY).distinct().withColumn("multi", F.lit(True)))
-    done = outputs.select(*KEY, (~F.col("hidden")).alias("committed"), F.lit(True).alias("has_output"))
-    basins = (flag_unusable(listed.join(n, list(KEY), "left"), data.exclusions())
-              .join(multi, list(KEY), "left")
-              .join(done, list(KEY), "left"))
+    done = outputs.select(*KEY, (~F.col("hidden")).alias("committed"), "retracted", F.lit(True).alias("has_output"))
+    known = (flag_unusable(listed.join(n, list(KEY), "left"), data.exclusions())
+             .join(done, list(KEY), "left"))
     n_src = F.coalesce(F.col("n_sources"), F.lit(0))
-    committed_col = F.coalesce(F.col("committed"), F.lit(False))
-    skip = F.lit(False) if rebuild_committed else committed_col
+    skip = F.lit(False) if rebuild_committed else F.coalesce(F.col("committed"), F.lit(False))
     status = (F.when(F.col("unusable"), "excluded")
               .when(skip, "skipped")
-              .when(~n_src.isin(1, len(SOURCES)) | F.coalesce(F.col("multi"), F.lit(False)), "rejected")
-              .otherwise("written"))
-    has_output = F.coalesce(F.col("has_output"), F.lit(False))
-    return basins.select(*KEY, status.alias("status"), n_src.cast("int").alias("n_sources"),
-                         (F.col("unusable") & has_output).alias("retract_candidate"))
+              .when(~n_src.isin(1, len(SOURCES)), "rejected"))
+    known = materialize(known.select(*KEY, status.alias("status"), n_src.cast("int").alias("n_sources"),
+                                     *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("has_output", "retracted")]),
+                        "basins")
+    undecided = known.where(F.col("status").isNull()).select(*KEY)
+    if undecided.isEmpty():
+        return known
+    forcing = {s: restrict(df, undecided) for s, df in data.all_forcing().items()}
+    multi = (source_units(forcing).groupBy(*KEY, "source").count()
+             .where(F.col("count") >= 2).select(*KEY).distinct().withColumn("multi", F.lit(True)))
+    built = F.when(F.col("multi"), "rejected").otherwise("written")
+    return (known.join(multi, list(KEY), "left")
+            .select(*KEY, F.coalesce("status", built).alias("status"), "n_sources", "has_output", "retracted"))
 
 
 def apply_decisions(spark: SparkSession, data: BasinData, out_root: str, decisions: DataFrame,
@@ -75,44 +80,56 @@ def apply_decisions(spark: SparkSession, data: BasinData, out_root: str, decisio
     jobs (basins bucketed by key hash), so a stop loses at most one bucket.
     The log write replaces this run's log partition, so replaying a run (a
     streaming batch after a restart) does not duplicate its rows.
+
+    Readers leave out a basin with output that is now excluded or rejected (if ``retract`` is
+    on), and one whose new build has no rows, since the folder then still holds the earlier ones.
+    A basin that was left out stays so until it is written again.
     """
     run_seq = time.time_ns() // 1000
     to_build = decisions.where(F.col("status") == "written").select(*KEY)
-    if to_build.take(1):
-        for b in range(batches):
-            keys = to_build
-            if batches > 1:
-                keys = to_build.where(F.pmod(F.xxhash64(*KEY), F.lit(batches)) == b)
-            sink.write_daily_tables(build_daily_table_of(data, key_filter(keys)), out_root, fmt)
-    # Rows just written, read from the files themselves: a basin rebuilt after an
-    # earlier retraction still carries that tombstone until this run's log lands.
-    written = sink.read_daily_tables(spark, out_root, fmt, hide_retracted=False)
-    counts = (written.join(key_filter(to_build), list(KEY), "left_semi")
-              .groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_written")))
-    rows = (decisions.join(counts, list(KEY), "left")
-            .select(*KEY, "status", "n_sources",
-                    F.when(F.col("status") == "written", F.coalesce(F.col("n_written"), F.lit(0)))
-                    .cast("long").alias("n_rows"),
-                    (F.col("retract_candidate") & F.lit(retract)).alias("retracted"),
-                    F.lit(run_id).alias("run_id"), F.lit(run_seq).alias("run_seq")))
-    sink.append_status(rows, out_root)
+    if to_build.isEmpty():
+        _log(spark, decisions.withColumn("n_written", F.lit(None).cast("long")), out_root, run_id, run_seq, retract)
+    else:
+        with scratch_table(build_daily_table_of(data, to_build), "daily") as daily:
+            for b in range(batches):
+                part = daily.where(F.pmod(F.xxhash64(*KEY), F.lit(batches)) == b) if batches > 1 else daily
+                if not part.isEmpty():
+                    sink.write_daily_tables(part, out_root, fmt)
+            counts = daily.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_written"))
+            _log(spark, decisions.join(counts, list(KEY), "left"), out_root, run_id, run_seq, retract)
     log = sink.read_status_log(spark, out_root)
     return log.where(F.col("run_id") == run_id).select(*STATUS_COLUMNS)
 
 
+def _log(spark: SparkSession, decisions: DataFrame, out_root: str, run_id: str, run_seq: int, retract: bool) -> None:
+    status, n = F.col("status"), F.coalesce(F.col("n_written"), F.lit(0)).cast("long")
+    barred = status.isin("excluded", "rejected") & F.col("has_output") & F.lit(retract)
+    retracted = F.when(status == "written", F.col("has_output") & (n == 0)).otherwise(F.col("retracted") | barred)
+    sink.append_status(
+        decisions.select(*KEY, "status", "n_sources", F.when(status == "written", n).alias("n_rows"),
+                         retracted.alias("retracted"), F.lit(run_id).alias("run_id"), F.lit(run_seq).alias("run_seq")),
+        out_root)
+
+
 def convert_dataset_to(spark: SparkSession, data_dir: str, out_root: str, retract: bool = True,
-                       batches: int = 1, fmt: str = "csv") -> DataFrame:
+                       batches: int = 1, fmt: str = "csv", strict: bool = False) -> DataFrame:
     """Run one incremental conversion of ``data_dir`` into ``out_root``; return this run's status rows.
 
     ``fmt`` chooses the daily tables' file format (``csv`` or ``parquet``);
-    keep one format per output folder.
+    keep one format per output folder. With ``strict`` a basin whose forcing sources do not
+    allow a build is an error that names every such basin, raised before anything is written.
     """
     shared_dir(spark)
     data = BasinData(spark, data_dir)
-    # Decisions are one row per basin; materialising them computes them once and
+    # Decisions are one row per basin; a table of them is computed once and
     # cuts the lineage before the write and the log reuse them.
-    decisions = materialize(basin_decisions(data, sink.basins_with_output(spark, out_root)), "decisions")
-    return apply_decisions(spark, data, out_root, decisions, uuid.uuid4().hex, retract, batches, fmt)
+    with scratch_table(basin_decisions(data, sink.basins_with_output(spark, out_root)), "decisions") as decisions:
+        if strict:
+            rejected = decisions.where(F.col("status") == "rejected").orderBy(*KEY).collect()
+            if rejected:
+                names = ", ".join(f"{r.country}_{r.station_id} ({r.n_sources} sources)" for r in rejected)
+                raise ValueError(f"basin(s) whose forcing sources do not allow a build: {names}")
+        return apply_decisions(spark, data, out_root, decisions, uuid.uuid4().hex, retract, batches, fmt)
 
 
 def convert_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydroframe.operators import coverage as cov
 from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
-from hydroframe.session import materialize, shared_dir
+from hydroframe.session import fresh_dir, materialize, shared_dir
+
+COVERAGE_SCHEMA = ("country string, station_id string, start_date date, end_date date, total_years double, "
+                   "start_decade int, end_decade int")
 
 
 def flow_coverage(data: BasinData) -> DataFrame:
@@ -57,7 +61,9 @@ def decade_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage in publication order (country, then station)."""
-    return cov.sort_coverage(flow_coverage(BasinData(spark, data_dir)))
+    coverage = materialize(flow_coverage(BasinData(spark, data_dir)), "coverage")
+    path = write_coverage(coverage, fresh_dir(spark, "sorted-coverage"))
+    return cov.sort_coverage(read_coverage(spark, path))
 
 
 def coverage_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +77,22 @@ def daily_table_coverage(daily: DataFrame) -> DataFrame:
 
 
 def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage of each basin's model-ready daily table, in publication order."""
-    return daily_table_coverage(build_daily_table_of(BasinData(spark, data_dir)))
+    """Write the coverage report into a new shared folder; return its rows in publication order."""
+    paths = write_coverage_report(spark, data_dir, fresh_dir(spark, "coverage-report"))
+    return cov.sort_coverage(read_coverage(spark, paths["coverage"]).drop("n_in_name"))
+
+
+def coverage_report_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written coverage table as read back, with the row count its folder's name holds."""
+    paths = write_coverage_report(spark, data_dir, fresh_dir(spark, "coverage-report"))
+    return read_coverage(spark, paths["coverage"])
+
+
+def read_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """A written coverage table; ``n_in_name`` is the row count from its folder's name."""
+    n_in_name = int(path.rsplit("/coverage_", 1)[1].split("_")[0])
+    rows = spark.read.schema(COVERAGE_SCHEMA).option("header", True).csv(path)
+    return rows.withColumn("n_in_name", F.lit(n_in_name).cast("long"))
 
 
 def write_coverage(coverage: DataFrame, out_dir: str) -> str:

@@ -4,13 +4,11 @@
 and day, the four forcing sources reduced to days and aligned, joined with
 the observed flow of that day. The plan:
 
-1. Each source is reduced to days (``operators.daily``): one partial
+1. A narrow pass over the keys finds the basins that may be built: usable,
+   with one or all four sources, one unit each. They filter the scans.
+2. Each source is reduced to days (``operators.daily``): one partial
    aggregation over (basin, unit, day), a lag over day rows for the cadence.
-2. All sources are stacked; unusable stations are removed by one anti join
-   with the (small, planner-broadcast) exclusion ids; the rows are
-   partitioned once by basin, and admission (one or all four sources, one
-   unit each) and the per-day collapse reuse that partitioning
-   (``operators.align``).
+   The sources are stacked and collapsed per day (``operators.align``).
 3. Midnight flow, deduplicated by stored position, is joined on (basin, day).
 """
 
@@ -18,7 +16,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydroframe.operators.align import align_daily, attach_target, daily_flow, dedupe_target, source_units
+from hydroframe.operators.align import (
+    admitted_basins, align_daily, attach_target, daily_flow, dedupe_target, source_units,
+)
 from hydroframe.operators.daily import reduce_to_daily
 from hydroframe.operators.keys import restrict
 from hydroframe.operators.stations import unusable_stations
@@ -54,20 +54,31 @@ def reduce_to_daily_daymet(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_of(BasinData(spark, data_dir), DAYMET)
 
 
+def admitted_daily(forcing: dict[ForcingSource, DataFrame], source_counts: tuple[int, ...],
+                   columns: tuple[str, ...], excluded_ids: DataFrame | None = None) -> DataFrame:
+    """Daily rows of the basins that may be built, aligned on (basin, day).
+
+    Exclusion and admission filter the series before any value is reduced, so a
+    large basin that is left out costs no more than reading its keys.
+    """
+    units = source_units(forcing)
+    if excluded_ids is not None:
+        units = units.join(excluded_ids, "station_id", "left_anti")
+    keys = admitted_basins(units, source_counts)
+    return align_daily({s: reduce_to_daily(restrict(df, keys), s) for s, df in forcing.items()}, columns=columns)
+
+
 def align_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer alignment on (basin, day) of the four daily sources, for basins having all four."""
-    data = BasinData(spark, data_dir)
-    dailies = {s: daily_of(data, s) for s in SOURCES}
-    aligned = align_daily(dailies, (len(SOURCES),), DAILY_FORCING_COLUMNS,
-                          units=source_units(data.all_forcing()))
+    forcing = BasinData(spark, data_dir).all_forcing()
+    aligned = admitted_daily(forcing, (len(SOURCES),), DAILY_FORCING_COLUMNS)
     return aligned.select(*KEY, "date", *DAILY_FORCING_COLUMNS)
 
 
 def attach_target_era5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ERA5 forcing (single-unit basins) joined with daily midnight flow."""
     data = BasinData(spark, data_dir)
-    aligned = align_daily({ERA5: daily_of(data, ERA5)}, (1,), ERA5.daily_columns,
-                          units=source_units({ERA5: data.forcing(ERA5)}))
+    aligned = admitted_daily({ERA5: data.forcing(ERA5)}, (1,), ERA5.daily_columns)
     joined = attach_target(aligned, daily_flow(data.target()))
     return joined.select(*KEY, "date", *ERA5.daily_columns, "q_obs")
 
@@ -75,15 +86,12 @@ def attach_target_era5(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_daily_table_of(data: BasinData, basins: DataFrame | None = None) -> DataFrame:
     """The model-ready daily table of a dataset (see module docs).
 
-    With ``basins`` (basin keys, see ``operators.keys.key_filter``) only those
-    basins are built: the keys filter the raw scans, so the work is
-    proportional to the basins asked for.
+    With ``basins`` (basin keys) only those basins are built: the keys filter
+    the raw scans, so the work is proportional to the basins asked for.
     """
     forcing = {s: restrict(data.forcing(s), basins) for s in SOURCES}
-    dailies = {s: reduce_to_daily(df, s) for s, df in forcing.items()}
-    aligned = align_daily(dailies, BUILDABLE_SOURCE_COUNTS, DAILY_FORCING_COLUMNS,
-                          excluded_ids=unusable_stations(data.exclusions()),
-                          units=source_units(forcing))
+    aligned = admitted_daily(forcing, BUILDABLE_SOURCE_COUNTS, DAILY_FORCING_COLUMNS,
+                             unusable_stations(data.exclusions()))
     joined = attach_target(aligned, daily_flow(restrict(data.target(), basins)))
     return joined.select(*KEY, "date", *DAILY_VALUE_COLUMNS)
 

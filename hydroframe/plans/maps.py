@@ -11,6 +11,7 @@ from hydroframe.operators import outlines as ol
 from hydroframe.operators.stations import drop_unusable
 from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
+from hydroframe.session import materialize
 from hydroframe.functions.keys import pad_station_id
 from hydroframe.spec import COUNTRIES, KEY
 
@@ -94,9 +95,10 @@ def basin_cohort_map_of(outlines: DataFrame, flow: DataFrame, exclusions: DataFr
 
 
 def basin_cohort_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table behind the cohort map (one row per usable outlined basin with a record)."""
+    """Write the cohort map's basins with their projected outlines; return its table without the outlines."""
     data = BasinData(spark, data_dir)
-    return basin_cohort_map_of(data.outlines(), data.flow(), data.exclusions())
+    drawn = basin_cohort_map_of(data.outlines(), data.flow(), data.exclusions(), with_geometry=True)
+    return materialize(drawn, "cohort-map").drop("rings")
 
 
 # Reference SQL (DuckDB, tables as views under their names).

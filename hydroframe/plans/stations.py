@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroframe.functions.timecols import is_midnight
@@ -12,6 +12,7 @@ from hydroframe.operators import files as fileops
 from hydroframe.operators import stations as st
 from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
+from hydroframe.session import fresh_dir
 from hydroframe.sources.catalog import catalog_basins
 from hydroframe.sources.stations import pad_ranking_ids
 from hydroframe.spec import COUNTRIES, SOURCES
@@ -66,27 +67,46 @@ def source_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fileops.source_completeness(data.catalog(), data.classified())
 
 
+# Quotes, spaces around values, and empty text beside NULL survive the round trip.
+ATTRIBUTE_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def copy_attributes_of(sites: DataFrame) -> DataFrame:
     """The attribute table with every value as text, columns and rows unchanged.
 
-    Identifiers keep their leading zeros; numbers take Spark's shortest
-    round-trip text; NULL stays NULL.
+    Identifiers keep their leading zeros; numbers take their shortest
+    round-trip text, as plain decimals; NULL stays NULL.
     """
-    return sites.select(*[F.col(c).cast("string").alias(c) for c in sites.columns])
+    kinds = dict(sites.dtypes)
+    return sites.select(*[(plain_decimal(F.col(c)) if kinds[c] in ("float", "double") else F.col(c).cast("string"))
+                          .alias(c) for c in sites.columns])
+
+
+def plain_decimal(number: Column) -> Column:
+    """Shortest round-trip text of a number without an exponent (below 1e20 and to 18 decimals)."""
+    text = number.cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
 
 
 def copy_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station attributes republished as text."""
-    return copy_attributes_of(BasinData(spark, data_dir).sites())
+    """Write the station attributes as text into a new shared folder; return them as read back."""
+    path = write_attributes(BasinData(spark, data_dir).sites(), fresh_dir(spark, "attributes"))
+    return read_attributes(spark, path)
 
 
 def write_attributes(sites: DataFrame, out_dir: str) -> str:
     """Write the attribute table as CSV with a header; every value written as text."""
     path = f"{out_dir.rstrip('/')}/station_attributes"
-    copy_attributes_of(sites).write.mode("errorifexists").option("header", True).csv(path)
+    copy_attributes_of(sites).write.mode("errorifexists").options(**ATTRIBUTE_CSV).csv(path)
     return path
 
 
+def read_attributes(spark: SparkSession, path: str) -> DataFrame:
+    """A written attribute table, every value as text."""
+    return spark.read.options(**ATTRIBUTE_CSV, multiLine=True).csv(path)
+
+
 def basin_screening_of(data: BasinData) -> DataFrame:
     """Per station id: why its basin can or cannot be converted.
 

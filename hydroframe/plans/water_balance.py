@@ -25,14 +25,15 @@ PRECIPITATION = "prcp_em_earth"
 def runoff_ratio_of(daily: DataFrame, sites: DataFrame) -> DataFrame:
     """Per basin: days with flow and precipitation, mean runoff and precipitation (mm/day), their ratio.
 
-    Basins without a positive drainage area get NULL runoff and ratio.
+    Every basin of the daily table has a row: without a day that has both, ``n_days`` is 0 and the
+    means are NULL. Basins without a positive drainage area get NULL runoff and ratio.
     """
     areas = (sites.where(F.col("drainage_area_km2") > 0)
              .groupBy("station_id").agg(F.min("drainage_area_km2").alias("area_km2")))
-    both = daily.where(F.col("q_obs").isNotNull() & F.col(PRECIPITATION).isNotNull())
-    per_basin = both.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_days"),
-                                       F.avg("q_obs").alias("mean_q"),
-                                       F.avg(PRECIPITATION).alias("mean_prcp_mm_day"))
+    both = F.col("q_obs").isNotNull() & F.col(PRECIPITATION).isNotNull()
+    per_basin = daily.groupBy(*KEY).agg(F.count_if(both).alias("n_days"),
+                                        F.avg(F.when(both, F.col("q_obs"))).alias("mean_q"),
+                                        F.avg(F.when(both, F.col(PRECIPITATION))).alias("mean_prcp_mm_day"))
     runoff = F.col("mean_q") * M3S_PER_KM2_TO_MM_DAY / F.col("area_km2")
     return (per_basin.join(areas, "station_id", "left")
             .select(*KEY, "n_days", "area_km2", runoff.alias("mean_runoff_mm_day"), "mean_prcp_mm_day",
@@ -50,8 +51,9 @@ RUNOFF_RATIO_SQL = sql_text.with_ctes(
     sql_text.build_daily_ctes() + [
         "areas AS (SELECT station_id, min(drainage_area_km2) AS area_km2 FROM gauge_sites "
         "WHERE drainage_area_km2 > 0 GROUP BY station_id)",
-        f"b AS (SELECT country, station_id, count(*) AS n_days, avg(q_obs) AS mean_q, avg({PRECIPITATION}) "
-        f"AS mean_prcp_mm_day FROM daily WHERE q_obs IS NOT NULL AND {PRECIPITATION} IS NOT NULL "
+        f"days AS (SELECT *, q_obs IS NOT NULL AND {PRECIPITATION} IS NOT NULL AS has_both FROM daily)",
+        "b AS (SELECT country, station_id, count(*) FILTER (has_both) AS n_days, avg(q_obs) FILTER (has_both) "
+        f"AS mean_q, avg({PRECIPITATION}) FILTER (has_both) AS mean_prcp_mm_day FROM days "
         "GROUP BY country, station_id)",
     ],
     f"SELECT b.country, b.station_id, b.n_days, a.area_km2, b.mean_q * {M3S_PER_KM2_TO_MM_DAY} / a.area_km2 "

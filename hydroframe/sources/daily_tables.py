@@ -118,35 +118,35 @@ def latest_status(spark: SparkSession, root: str) -> DataFrame:
 def basins_with_output(spark: SparkSession, root: str) -> DataFrame:
     """Every basin that has output (a committed folder or a logged build), and whether it is hidden.
 
-    ``hidden`` is true for basins whose latest logged decision retracted
-    them. A basin folder counts even if its run stopped before logging it; a
-    logged build counts even when it had no rows to write.
+    ``retracted`` is true while readers leave the basin's folder out. ``hidden`` is true if
+    that is because the basin may not be built, so it counts as not committed; it is false for a
+    basin whose latest build had no rows. A basin folder counts even if its run stopped before
+    logging it; a logged build counts even when it had no rows to write.
     """
     latest = latest_status(spark, root)
     logged = latest.where(F.col("status").isin("written", "skipped")).select(*KEY)
     outputs = written_basins(spark, root).unionByName(logged).distinct()
-    hidden = latest.where(F.col("retracted")).select(*KEY).withColumn("hidden", F.lit(True))
-    return (outputs.join(hidden, list(KEY), "left")
-            .select(*KEY, F.coalesce(F.col("hidden"), F.lit(False)).alias("hidden")))
+    retracted = latest.where(F.col("retracted")).select(*KEY, "status", "retracted")
+    barred = F.col("status").isin("excluded", "rejected")
+    return (outputs.join(retracted, list(KEY), "left")
+            .select(*KEY, F.coalesce(barred, F.lit(False)).alias("hidden"),
+                    F.coalesce(F.col("retracted"), F.lit(False)).alias("retracted")))
 
 
 def committed_basins(spark: SparkSession, root: str) -> DataFrame:
-    """Basins with committed output that has not been retracted."""
+    """Basins with committed output, also one without rows, that has not been retracted."""
     return basins_with_output(spark, root).where(~F.col("hidden")).select(*KEY)
 
 
-def read_daily_tables(spark: SparkSession, root: str, fmt: str = "csv", hide_retracted: bool = True) -> DataFrame:
+def read_daily_tables(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     """Committed daily rows of all basins, key taken from each file's folder.
 
     The schema is explicit, so station ids keep their leading zeros and values
-    keep their types; retracted basins are left out unless ``hide_retracted``
-    is off (as when a run counts the rows it has just written).
+    keep their types; retracted basins are left out.
     """
     d = daily_dir(root)
     if not path_exists(spark, d):
         return spark.createDataFrame([], DAILY_SCHEMA).select(*KEY, "date", *DAILY_VALUE_COLUMNS)
     rows = spark.read.schema(DAILY_SCHEMA).option("header", True).format(fmt).load(d)
-    if not hide_retracted:
-        return rows.select(*KEY, "date", *DAILY_VALUE_COLUMNS)
     retracted = latest_status(spark, root).where(F.col("retracted")).select(*KEY)
     return rows.join(retracted, list(KEY), "left_anti").select(*KEY, "date", *DAILY_VALUE_COLUMNS)

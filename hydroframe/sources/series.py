@@ -52,7 +52,8 @@ def read_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_obs_columns(raw: DataFrame) -> DataFrame:
     """Key, time and every column whose name contains ``obs`` (case matters), values as stored."""
-    return raw.select("country", "station_id", _ntz("time").alias("time"), raw.colRegex("`.*obs.*`"))
+    return raw.select("country", "station_id", _ntz("time").alias("time"),
+                      *[F.col(f"`{c}`") for c in raw.columns if "obs" in c])
 
 
 def scan_flags(raw: DataFrame) -> DataFrame:

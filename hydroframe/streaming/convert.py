@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hydroframe.plans.convert import STATUS_COLUMNS, apply_decisions, basin_decisions
 from hydroframe.plans.data import BasinData
-from hydroframe.session import fresh_dir, materialize, shared_dir
+from hydroframe.session import fresh_dir, scratch_table, shared_dir
 from hydroframe.sources import daily_tables as sink
 from hydroframe.sources.catalog import file_catalog
 from hydroframe.spec import KEY
@@ -29,10 +29,9 @@ def _convert_batch(spark: SparkSession, data_dir: str, out_root: str, run_prefix
         if not touched.take(1):
             return
         data = BasinData(spark, data_dir)
-        decisions = materialize(
-            basin_decisions(data, sink.basins_with_output(spark, out_root), rebuild_committed=True)
-            .join(touched, list(KEY), "left_semi"), "decisions")
-        apply_decisions(spark, data, out_root, decisions, f"{run_prefix}-{batch_id:08d}", retract).count()
+        decided = basin_decisions(data, sink.basins_with_output(spark, out_root), rebuild_committed=True, basins=touched)
+        with scratch_table(decided, "decisions") as decisions:
+            apply_decisions(spark, data, out_root, decisions, f"{run_prefix}-{batch_id:08d}", retract)
     return convert
 
 

@@ -125,3 +125,67 @@ def test_pending_and_stale_from_an_output_folder(spark, scratch):
     after = {(r.country, r.station_id) for r in pending_in(spark, d, scratch).collect()}
     assert after == before - written  # basins written with no rows count as committed too
     assert stale_in(spark, d, scratch).count() == 0
+
+
+def _seen(spark, root) -> set[tuple[str, str]]:
+    rows = read_daily_tables(spark, root).select("country", "station_id").distinct().collect()
+    return {(r.country, r.station_id) for r in rows}
+
+
+def test_written_output_follows_later_input(spark, scratch):
+    """A rebuild without rows hides the earlier ones; a retraction holds in a run that does not retract."""
+    from pyspark.sql import DataFrame
+
+    from hydroframe.plans.convert import apply_decisions, basin_decisions
+    from hydroframe.plans.data import BasinData
+    from hydroframe.sources.daily_tables import basins_with_output
+
+    d = data_dir("sf0.001")
+    first = _status(convert_dataset_to(spark, d, scratch))
+    era5 = read(d, "era5_hourly")
+    with_era5 = set(zip(era5["country"].to_pylist(), era5["station_id"].to_pylist()))
+    victim = sorted(k for k, (s, _, n) in first.items() if s == "written" and n and k in with_era5)[0]
+
+    def rebuild(folder: str, run: str, retract: bool = True) -> DataFrame:
+        touched = spark.createDataFrame([victim], "country string, station_id string")
+        data = BasinData(spark, folder)
+        decided = basin_decisions(data, basins_with_output(spark, scratch), rebuild_committed=True, basins=touched)
+        return apply_decisions(spark, data, scratch, decided, run, retract)
+
+    flow = read(d, "flow_obs")
+    other = pc.or_(pc.not_equal(flow["station_id"], victim[1]), pc.not_equal(flow["country"], victim[0]))
+    assert _status(rebuild(variant(d, {"flow_obs": flow.filter(other)}), "no-flow"))[victim][::2] == ("written", 0)
+    assert victim not in _seen(spark, scratch)
+    assert _status(rebuild(d, "flow-again"))[victim] == first[victim]
+    assert victim in _seen(spark, scratch)
+
+    # A made-up late row gives the basin a second spatial unit.
+    mine = era5.filter(pc.and_(pc.equal(era5["station_id"], victim[1]), pc.equal(era5["country"], victim[0])))
+    late = mine.slice(0, 1)
+    late = late.set_column(late.schema.get_field_index("hru"), "hru", pc.add(late["hru"], 1).cast(era5["hru"].type))
+    two_units = variant(d, {"era5_hourly": pa.concat_tables([era5, late])})
+    assert _status(rebuild(two_units, "two-units"))[victim][0] == "rejected"
+    assert victim not in _seen(spark, scratch)
+    assert _status(rebuild(two_units, "keep", retract=False))[victim][0] == "rejected"
+    assert victim not in _seen(spark, scratch), "a tombstone stays until the basin is written again"
+
+
+def test_rerun_with_nothing_to_build_reads_no_forcing(spark, scratch):
+    d = data_dir("sf0.001")
+    data = variant(d, {"forcing_files": read(d, "forcing_files")})
+    first = _status(convert_dataset_to(spark, data, scratch))
+    for table in ("era5_hourly", "emearth_hourly", "rdrs_hourly", "daymet_daily"):
+        os.rename(f"{data}/{table}.parquet", f"{data}/{table}.gone")
+    second = _status(convert_dataset_to(spark, data, scratch))
+    assert {k for k, (s, _, _) in second.items() if s == "skipped"} == {k for k, (s, _, _) in first.items() if s == "written"}
+
+
+def test_strict_mode_names_rejected_basins(spark, scratch):
+    import pytest
+
+    d = data_dir("sf0.01")
+    rejected = [k for k, (s, _, _) in _status(convert_dataset_to(spark, d, f"{scratch}/log")).items() if s == "rejected"]
+    with pytest.raises(ValueError) as error:
+        convert_dataset_to(spark, d, f"{scratch}/strict", strict=True)
+    assert rejected and all(f"{c}_{i}" in str(error.value) for c, i in rejected)
+    assert not os.path.exists(f"{scratch}/strict")

@@ -1,8 +1,7 @@
-"""Building a subset of basins: the same rows whether the key set is broadcast or shuffled."""
+"""Building a subset of basins gives the rows that a full build has for them."""
 
 from __future__ import annotations
 
-from hydroframe.operators.keys import key_filter
 from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans.data import BasinData
 from tests.conftest import data_dir
@@ -14,7 +13,6 @@ def test_subset_build_matches_full_build_on_those_basins(spark):
     picked = full.select("country", "station_id").distinct().orderBy("station_id").limit(3).collect()
     keys = spark.createDataFrame(picked, "country string, station_id string")
     expected = full.join(keys, ["country", "station_id"], "left_semi")
-    for limit in (0, 1_000):  # 0 forces the shuffled semi join, 1000 the broadcast one
-        got = build_daily_table_of(data, key_filter(keys, max_broadcast=limit))
-        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    got = build_daily_table_of(data, keys)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert expected.count() > 0

@@ -254,3 +254,44 @@ def test_repeats_tell_null_nan_and_values_apart(spark):
                                 "prcp float, tmean float")
     got = {r.time: (r.n_rows, r.identical) for r in forcing_repeats({EM_EARTH: raw}).collect()}
     assert got == {t1: (2, True), t2: (2, False), t3: (2, False), t4: (3, True)}
+
+
+def test_error_names_every_unknown_basin(spark):
+    from hydroframe.plans.data import BasinData
+    from hydroframe.plans.series_view import basin_series
+    from tests.conftest import data_dir
+
+    unknown = [("USA", f"999999{i:02d}") for i in range(25)]
+    with pytest.raises(ValueError) as error:
+        basin_series(BasinData(spark, data_dir("sf0.001")), unknown)
+    assert all(f"USA_{i}" in str(error.value) for _, i in unknown)
+
+
+def test_obs_columns_are_chosen_by_case(spark):
+    from hydroframe.sources.series import target_obs_columns
+
+    raw = spark.sql("SELECT 'USA' country, '1' station_id, timestamp_ntz'2000-01-01' time, 1 q_obs, 2 OBSERVER")
+    assert target_obs_columns(raw).columns == ["country", "station_id", "time", "q_obs"]
+
+
+def test_longitudes_of_one_meridian_project_alike():
+    from hydroframe.functions.geometry import NORTH_AMERICA_EQUAL_AREA as frame
+
+    assert frame.project_point_py(179.9, 52.0) == pytest.approx(frame.project_point_py(-180.1, 52.0))
+
+
+def test_runoff_ratio_keeps_basins_without_precipitation(spark):
+    from hydroframe.plans.water_balance import runoff_ratio_of
+
+    daily = spark.sql("SELECT 'USA' country, '1' station_id, 2D q_obs, 4D prcp_em_earth UNION ALL "
+                      "SELECT 'USA', '2', 2D, CAST(NULL AS DOUBLE)")
+    sites = spark.sql("SELECT '1' station_id, 86.4D drainage_area_km2 UNION ALL SELECT '2', 1D")
+    rows = {r.station_id: (r.n_days, r.mean_runoff_mm_day, r.runoff_ratio) for r in runoff_ratio_of(daily, sites).collect()}
+    assert rows == {"1": (1, 2.0, 0.5), "2": (0, None, None)}
+
+
+def test_attribute_numbers_are_plain_decimals(spark):
+    from hydroframe.plans.stations import copy_attributes_of
+
+    row = copy_attributes_of(spark.sql("SELECT '007' id, 12345678.9D a, 0.0005D b, 12000000D c, 1.5D d")).first()
+    assert tuple(row) == ("007", "12345678.9", "0.0005", "12000000.0", "1.5")
