@@ -9,7 +9,7 @@ day) are relabelled to their day without being aggregated while hourly
 sources are reduced -- all in one plan over every basin.
 
 The day-level aggregate ("day state") is kept as sums and counts rather than
-means, so it can also be maintained incrementally by a streaming aggregation
+means, so the states of separately arriving parts of a series can be merged
 and finished the same way (see ``streaming.daily``).
 
 Missing values (NULL, with NaN turned to NULL on read) are skipped: a day
@@ -50,6 +50,18 @@ def day_state(series: DataFrame, source: ForcingSource, keys: tuple[str, ...] =
     return series.groupBy(*keys, F.to_date("time").alias("date")).agg(*day_state_columns(source))
 
 
+def merge_day_states(states: DataFrame, source: ForcingSource, keys: tuple[str, ...] = SERIES_KEY) -> DataFrame:
+    """One state per series and day from the states of separate parts of its rows."""
+    exprs = []
+    for v in source.variables:
+        total, n, first = (_q(f"_{v}_{part}") for part in ("sum", "n", "first"))
+        exprs += [f"sum({total}) AS {total}", f"sum({n}) AS {n}", f"min_by({first}, array_min(times)) AS {first}"]
+    for _, hi, lo in source.extremes:
+        exprs += [f"max({_q(hi)}) AS {_q(hi)}", f"min({_q(lo)}) AS {_q(lo)}"]
+    exprs.append("array_distinct(flatten(collect_list(times))) AS times")
+    return states.groupBy(*keys, "date").agg(*[F.expr(e) for e in exprs])
+
+
 def daily_value_exprs(source: ForcingSource) -> list[str]:
     """SQL text of each daily column: the earliest row's value on a daily step, else the reduction."""
     out = []

@@ -1,18 +1,15 @@
 """Daily forcing values maintained from a stream of raw rows.
 
-The stream keeps the *day state* of each (basin, unit, day) -- sums, counts,
-earliest-row values, extremes and the day's distinct times -- in a stateful
-streaming aggregation. Those quantities do not depend on arrival order, so
-rows can come late, repeated or in any batching: each row is counted once per
-arrival and no row is dropped for lateness (there is no watermark; the state
-of every day stays open).
-
-Each micro-batch writes the updated day states, tagged with the batch id,
-into a folder per batch id, overwriting that folder when a batch is replayed
-after a restart; together with the checkpoint this gives exactly-once
-results. Reading the table keeps, per day, the state of the latest batch and
-finishes it exactly like the batch job (cadence per series, then relabel or
-reduce), so the final result equals ``reduce_to_daily`` over all rows.
+Each micro-batch is reduced on its own to the *day state* of each (basin,
+unit, day) it has rows of -- sums, counts, earliest-row values, extremes and
+the day's distinct times -- and written to a folder of its batch id, which is
+overwritten when the batch is replayed after a restart. Reading merges the states of
+a day. They do not depend on arrival order, so rows can come late, repeated or
+in any batching, each counts once per arrival, and the stream keeps no state:
+its memory does not grow with the days it has seen.
+
+The merged states are finished exactly like the batch job's (cadence per
+series, then relabel or reduce), so the result equals ``reduce_to_daily`` over all rows.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hydroframe.operators.daily import day_state, finish_daily
+from hydroframe.operators.daily import day_state, finish_daily, merge_day_states
 from hydroframe.session import fresh_dir
 from hydroframe.sources.daily_tables import path_exists
 from hydroframe.sources.series import scan_forcing
@@ -36,9 +33,10 @@ def checkpoint_dir(root: str) -> str:
     return f"{root.rstrip('/')}/checkpoint"
 
 
-def _write_batch(root: str):
+def _write_batch(source: ForcingSource, root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (day_state(scan_forcing(batch, source), source)
+         .withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(state_dir(root)))
     return write
@@ -46,15 +44,14 @@ def _write_batch(root: str):
 
 def start_daily_stream(raw_stream: DataFrame, source: ForcingSource, root: str,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start maintaining the day state of ``source`` from ``raw_stream`` into ``root``.
+    """Start maintaining the day states of ``source`` from ``raw_stream`` into ``root``.
 
     ``raw_stream`` is a streaming DataFrame of the source's exported rows.
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs with the given processing-time trigger.
     """
-    days = day_state(scan_forcing(raw_stream, source), source)
-    writer = (days.writeStream.outputMode("update")
-              .foreachBatch(_write_batch(root))
+    writer = (raw_stream.writeStream
+              .foreachBatch(_write_batch(source, root))
               .option("checkpointLocation", checkpoint_dir(root)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
@@ -70,40 +67,31 @@ def _batches(spark: SparkSession, root: str) -> DataFrame:
     return states.withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
-def _latest(states: DataFrame) -> DataFrame:
-    cols = [c for c in states.columns if c not in (*SERIES_KEY, "date", "batch_id")]
-    latest = F.max_by(F.struct(*cols, "batch_id"), "batch_id")
-    return (states.groupBy(*SERIES_KEY, "date").agg(latest.alias("s"))
-            .select(*SERIES_KEY, "date", "s.*"))
+def current_states(spark: SparkSession, root: str, source: ForcingSource) -> DataFrame:
+    """Merged state of every day: the newest snapshot and the batches written after it."""
+    states = _batches(spark, root)
+    if path_exists(spark, snapshot_dir(root)):
+        snaps = spark.read.parquet(snapshot_dir(root)).withColumn("upto", F.col("upto").cast("long"))
+        upto = snaps.agg(F.max("upto")).first()[0]
+        states = states.where(F.col("batch_id") > upto).drop("batch_id")
+        states = states.unionByName(snaps.where(F.col("upto") == upto).drop("upto"))
+    return merge_day_states(states, source)
 
 
-def current_states(spark: SparkSession, root: str) -> DataFrame:
-    """Latest state of every day: the newest snapshot merged with the batches written after it."""
-    batches = _batches(spark, root)
-    if not path_exists(spark, snapshot_dir(root)):
-        return _latest(batches)
-    snaps = spark.read.parquet(snapshot_dir(root)).withColumn("upto", F.col("upto").cast("long"))
-    upto = snaps.agg(F.max("upto")).first()[0]
-    newest = snaps.where(F.col("upto") == upto).drop("upto")
-    return _latest(newest.unionByName(batches.where(F.col("batch_id") > upto)))
+def compact_daily_state(spark: SparkSession, root: str, source: ForcingSource) -> int:
+    """Write the merged day states as a new snapshot; later reads skip the batches it covers.
 
-
-def compact_daily_state(spark: SparkSession, root: str) -> int:
-    """Write the current day states as a new snapshot; later reads skip the batches it covers.
-
-    The snapshot is a new folder named by the last batch it includes; batch
-    folders are left in place (readers prune them by batch id). Returns that
-    batch id.
+    Run it while the stream is stopped. The snapshot is a new folder named by the last batch it
+    includes; batch folders are left in place (readers prune them by batch id). Returns that batch id.
     """
     upto = _batches(spark, root).agg(F.max("batch_id")).first()[0]
-    (current_states(spark, root).where(F.col("batch_id") <= upto)
-     .write.mode("errorifexists").parquet(f"{snapshot_dir(root)}/upto={upto}"))
+    current_states(spark, root, source).write.mode("errorifexists").parquet(f"{snapshot_dir(root)}/upto={upto}")
     return upto
 
 
 def read_daily(spark: SparkSession, root: str, source: ForcingSource) -> DataFrame:
-    """Current daily values: the latest state of each day, finished like the batch job."""
-    return finish_daily(current_states(spark, root).drop("batch_id"), source)
+    """Current daily values: the merged state of each day, finished like the batch job."""
+    return finish_daily(current_states(spark, root, source), source)
 
 
 def file_stream(spark: SparkSession, data_dir: str, source: ForcingSource,

@@ -39,13 +39,15 @@ def test_stream_equals_batch_whatever_the_arrival(spark):
         pq.write_table(c, os.path.join(arrivals, f"{ERA5.table}-{i:03d}.parquet"))
     start_daily_stream(file_stream(spark, arrivals, ERA5, max_files_per_trigger=1), ERA5, root).awaitTermination()
     before = read_daily(spark, root, ERA5)
-    assert compact_daily_state(spark, root) == 2
+    assert compact_daily_state(spark, root, ERA5) == 2
     after = read_daily(spark, root, ERA5)
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     # The query stops; later chunks arrive (including rows of days already seen); it restarts.
     for i, c in enumerate(chunks[3:], start=3):
         pq.write_table(c, os.path.join(arrivals, f"{ERA5.table}-{i:03d}.parquet"))
-    start_daily_stream(file_stream(spark, arrivals, ERA5, max_files_per_trigger=1), ERA5, root).awaitTermination()
+    query = start_daily_stream(file_stream(spark, arrivals, ERA5, max_files_per_trigger=1), ERA5, root)
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"], "the stream keeps no state"
 
     streamed = read_daily(spark, root, ERA5)
     everything = scan_forcing(spark.read.option("pathGlobFilter", f"{ERA5.table}*.parquet").parquet(arrivals), ERA5)
