@@ -9,12 +9,6 @@ from pyspark.sql import functions as F
 USA_ID_WIDTH = 8
 
 
-def basin_folder(country: Column | str, station_id: Column | str) -> Column:
-    """The ``<CCC>_<id>`` folder name of a basin."""
-    return F.concat_ws("_", F.col(country) if isinstance(country, str) else country,
-                       F.col(station_id) if isinstance(station_id, str) else station_id)
-
-
 def pad_station_id(col: Column | str, width: int = USA_ID_WIDTH) -> Column:
     """Left-pad an id with zeros to ``width``; longer ids are kept whole (never cut)."""
     c = F.col(col) if isinstance(col, str) else col

@@ -10,22 +10,12 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def floor_to_day(col: Column | str) -> Column:
-    """Calendar day of a zone-less timestamp."""
-    return F.to_date(_c(col))
-
-
 def is_midnight(col: Column | str) -> Column:
     """True for a timestamp exactly at 00:00:00.000000."""
     c = _c(col)
     return c == F.to_date(c).cast("timestamp_ntz")
 
 
-def epoch_seconds(col: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp (no zone applied)."""
-    return F.unix_timestamp(_c(col))
-
-
 def epoch_day(col: Column | str) -> Column:
     """Days since 1970-01-01 of a date."""
     return F.unix_date(_c(col))

@@ -30,10 +30,6 @@ def scan_forcing(raw: DataFrame, source: ForcingSource) -> DataFrame:
     )
 
 
-def read_forcing(spark: SparkSession, data_dir: str, source: ForcingSource) -> DataFrame:
-    return scan_forcing(read_table(spark, data_dir, source.table), source)
-
-
 def scan_target(raw: DataFrame) -> DataFrame:
     """Flow observations with their stored position, keeping only ``q_obs`` (NaN as NULL)."""
     require_columns(raw, ("country", "station_id", "time", TARGET_VARIABLE, "row_pos"), "flow observations")
@@ -46,23 +42,7 @@ def scan_target(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_target(read_table(spark, data_dir, "flow_obs"))
-
-
 def target_obs_columns(raw: DataFrame) -> DataFrame:
     """Key, time and every column whose name contains ``obs`` (case matters), values as stored."""
     return raw.select("country", "station_id", _ntz("time").alias("time"),
                       *[F.col(f"`{c}`") for c in raw.columns if "obs" in c])
-
-
-def scan_flags(raw: DataFrame) -> DataFrame:
-    """Flow observations with ``q_obs`` (NaN as NULL), position and the quality flags."""
-    require_columns(raw, ("country", "station_id", "time", TARGET_VARIABLE, "row_pos", *TARGET_FLAGS),
-                    "flow observations")
-    return raw.select(
-        "country", "station_id", _ntz("time").alias("time"),
-        nan_to_null(TARGET_VARIABLE).alias(TARGET_VARIABLE),
-        F.col("row_pos").cast("long").alias("row_pos"),
-        *TARGET_FLAGS,
-    )

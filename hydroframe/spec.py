@@ -116,10 +116,3 @@ DAILY_FORCING_COLUMNS: tuple[str, ...] = tuple(c for s in SOURCES for c in s.dai
 
 # All value columns of the daily table.
 DAILY_VALUE_COLUMNS: tuple[str, ...] = DAILY_FORCING_COLUMNS + (TARGET_VARIABLE,)
-
-
-def source_by_name(name: str) -> ForcingSource:
-    for s in SOURCES:
-        if s.name == name:
-            return s
-    raise KeyError(f"unknown forcing source {name!r}; known: {[s.name for s in SOURCES]}")
