@@ -6,9 +6,9 @@ fits a model, all on Spark:
 
 * Sequences: for every basin-day with observed flow, the forcing of the last
   ``lookback`` calendar days (the day itself included) as one fixed-length
-  vector; a day without data contributes zeros and a missing value counts as
-  zero, with a per-step availability flag so the model can tell the two
-  apart. One window over each basin's days, framed by calendar distance, so
+  vector; a missing value, also of a missing day, takes its variable's mean, which
+  scaling turns to zero, and a flag per source and day tells the model which
+  sources have values. One window over each basin's days, framed by calendar distance, so
   gaps in the record never shift a sequence.
 * Split: per basin, the earliest ``train_fraction`` of its flow days train
   the model and the later days are held out, as in hydrological practice.
@@ -33,7 +33,7 @@ from hydroframe.functions.timecols import epoch_day
 from hydroframe.plans.daily_table import build_daily_table_of
 from hydroframe.plans.data import BasinData
 from hydroframe.session import materialize, shared_dir
-from hydroframe.spec import DAILY_FORCING_COLUMNS, KEY, TARGET_VARIABLE
+from hydroframe.spec import DAILY_FORCING_COLUMNS, KEY, SOURCES, TARGET_VARIABLE
 
 LOOKBACK_DAYS = 7
 TRAIN_FRACTION = 0.7
@@ -41,17 +41,18 @@ TRAIN_FRACTION = 0.7
 
 def sequences(daily: DataFrame, lookback: int = LOOKBACK_DAYS,
               columns: tuple[str, ...] = DAILY_FORCING_COLUMNS) -> DataFrame:
-    """Per basin-day with flow: ``features`` (lookback x (columns + 1) values) and ``q_obs``."""
-    n = len(columns)
-    step = F.array(*[F.coalesce(F.col(c), F.lit(0.0)) for c in columns], F.lit(1.0))
+    """Per basin-day with flow: ``features`` (lookback x (columns + sources) values) and ``q_obs``."""
+    means = daily.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in columns]).first()
+    flags = [F.greatest(*[F.col(c).isNotNull().cast("double") for c in s.daily_columns], F.lit(0.0)) for s in SOURCES]
+    step = F.array(*[F.coalesce(F.col(c), F.lit(means[c])) for c in columns], *flags)
     days = daily.select(*KEY, "date", epoch_day("date").alias("_day"), step.alias("_x"), TARGET_VARIABLE)
     w = Window.partitionBy(*KEY).orderBy("_day").rangeBetween(-(lookback - 1), 0)
     window = F.collect_list(F.struct(F.col("_day").alias("d"), F.col("_x").alias("x"))).over(w)
-    zeros = F.array_repeat(F.lit(0.0), n + 1)
+    absent = F.array(*[F.lit(means[c]) for c in columns], *[F.lit(0.0) for _ in SOURCES])
 
     def at(k):
         hits = F.filter("_win", lambda s: s["d"] == F.col("_day") - k)
-        return F.coalesce(F.get(hits, 0)["x"], zeros)
+        return F.coalesce(F.get(hits, 0)["x"], absent)
 
     lagged = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(lookback - 1)), at))
     return (days.withColumn("_win", window)
@@ -115,6 +116,7 @@ def held_out_scores(model, test: DataFrame) -> DataFrame:
 def train_and_evaluate(daily: DataFrame, lookback: int = LOOKBACK_DAYS,
                        train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Fit on each basin's early days, report held-out skill per basin (with training sizes)."""
+    daily = materialize(daily, "daily-table")
     seqs = materialize(split_by_time(sequences(daily, lookback), train_fraction), "flow-sequences")
     train = seqs.where("is_train")
     if not train.take(1):

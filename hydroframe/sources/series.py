@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydroframe.functions.missing import nan_to_null
-from hydroframe.sources.tables import read_table, require_columns
-from hydroframe.spec import SERIES_KEY, TARGET_FLAGS, TARGET_VARIABLE, ForcingSource
+from hydroframe.sources.tables import require_columns
+from hydroframe.spec import SERIES_KEY, TARGET_VARIABLE, ForcingSource
 
 
 def _ntz(col: str):

@@ -22,7 +22,7 @@ from hydroframe.operators.daily import day_state, finish_daily, merge_day_states
 from hydroframe.session import fresh_dir
 from hydroframe.sources.daily_tables import path_exists
 from hydroframe.sources.series import scan_forcing
-from hydroframe.spec import ERA5, SERIES_KEY, ForcingSource
+from hydroframe.spec import ERA5, ForcingSource
 
 
 def state_dir(root: str) -> str:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hydroframe.plans.training import sequences, train_and_evaluate
-from hydroframe.spec import DAILY_FORCING_COLUMNS, TARGET_VARIABLE
+from hydroframe.spec import DAILY_FORCING_COLUMNS, SOURCES, TARGET_VARIABLE
 
 
 def _synthetic_daily(spark, n_days: int = 400, seed: int = 3):
@@ -38,11 +38,13 @@ def test_sequences_follow_the_calendar(spark):
     daily = _synthetic_daily(spark, n_days=60)
     seqs = sequences(daily, lookback=3).where(F.col("date") == dt.date(2001, 2, 23))  # day 53, after the gap
     row = seqs.where(F.col("station_id") == "00000001").first()
-    width = len(DAILY_FORCING_COLUMNS) + 1
+    width = len(DAILY_FORCING_COLUMNS) + len(SOURCES)
     assert len(row.features) == 3 * width
-    # days 52 and 51 are missing: their steps are all zeros, including the availability flag
-    assert row.features[width:] == [0.0] * (2 * width)
-    assert row.features[width - 1] == 1.0
+    # days 52 and 51 are missing: their steps are the variables' means, and no source has values
+    means = daily.agg(*[F.coalesce(F.avg(c), F.lit(0.0)) for c in DAILY_FORCING_COLUMNS]).first()
+    assert row.features[width:] == [*means, *[0.0] * len(SOURCES)] * 2
+    has_values = [any(c in ("prcp_em_earth", "tmean") for c in s.daily_columns) for s in SOURCES]
+    assert row.features[width - len(SOURCES) : width] == [float(v) for v in has_values]
 
 
 def test_held_out_skill_on_learnable_flow(spark):
