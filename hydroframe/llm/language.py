@@ -134,12 +134,15 @@ def labelled_sample(
 ) -> tuple[tuple[str, str], ...]:
     """At most ``texts`` labelled texts per language of up to ``chars`` characters, chosen by hash.
 
-    Languages without texts that short contribute their shortest ones, cut to that length.
+    Longer texts are cut to that length and taken only where others are too few. So are texts below a
+    third of it; a language that is known from short texts alone is learned from these.
     """
     size = F.length("text")
-    order = Window.partitionBy("lang").orderBy(F.greatest(size, F.lit(chars)), F.xxhash64("text"), "text")
+    order = Window.partitionBy("lang").orderBy(
+        size <= chars // 3, F.greatest(size, F.lit(chars)), F.xxhash64("text"), "text"
+    )
     rows = (
-        docs.where(F.col("lang").isNotNull() & (size > chars // 3))
+        docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", "text")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= texts)
