@@ -17,7 +17,8 @@ fits a model, all on Spark:
   flow standardised per basin with the training period's mean and standard
   deviation; an LSTM needs a deep-learning runtime, which this library does
   not ship.
-* Report: per basin, the held-out Nash-Sutcliffe efficiency and RMSE.
+* Report: per basin, the held-out Nash-Sutcliffe efficiency and RMSE, beside the
+  efficiency of taking each basin's previous observed flow as the forecast.
 """
 
 from __future__ import annotations
@@ -61,9 +62,10 @@ def sequences(daily: DataFrame, lookback: int = LOOKBACK_DAYS,
 
 
 def split_by_time(seqs: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Add ``is_train``: the earliest ``train_fraction`` of each basin's days."""
+    """Add ``is_train``, the earliest ``train_fraction`` of each basin's days, and ``previous``, the flow observed last."""
     w = Window.partitionBy(*KEY).orderBy("date")
-    return seqs.withColumn("is_train", F.percent_rank().over(w) < train_fraction)
+    return seqs.withColumns({"is_train": F.percent_rank().over(w) < train_fraction,
+                             "previous": F.lag(TARGET_VARIABLE).over(w)})
 
 
 def flow_scales(train: DataFrame) -> DataFrame:
@@ -93,24 +95,26 @@ def fit_flow_model(train: DataFrame):
 
 
 def held_out_scores(model, test: DataFrame) -> DataFrame:
-    """Per basin: days held out, Nash-Sutcliffe efficiency and RMSE of the predictions in flow units.
+    """Per basin: days held out, efficiency and RMSE of the predictions, and the previous flow's efficiency.
 
-    ``test`` carries ``features``, the flow and the basin's scaling columns.
+    ``test`` carries ``features``, the flow, the previous flow and the basin's scaling columns.
     """
     scored = model.transform(test.select(*KEY, "date", array_to_vector("features").alias("raw"),
-                                         TARGET_VARIABLE, "_mu", "_sd"))
+                                         TARGET_VARIABLE, "previous", "_mu", "_sd"))
     predicted = F.col("prediction") * F.col("_sd") + F.col("_mu")
     q = F.col(TARGET_VARIABLE)
     err = (scored.withColumn("_pred", predicted)
            .groupBy(*KEY)
            .agg(F.count(F.lit(1)).alias("n_test"),
                 F.sum((q - F.col("_pred")) ** 2).alias("_sse"),
+                F.sum((q - F.col("previous")) ** 2).alias("_sse_previous"),
                 F.sum(q * q).alias("_sq"), F.sum(q).alias("_s")))
     # Sum of squares around the held-out mean, from one pass of sums.
     err = err.withColumn("_sst", F.col("_sq") - F.col("_s") * F.col("_s") / F.col("n_test"))
     return err.select(*KEY, "n_test",
                       (1 - F.try_divide(F.col("_sse"), F.col("_sst"))).alias("nse"),
-                      F.sqrt(F.col("_sse") / F.col("n_test")).alias("rmse"))
+                      F.sqrt(F.col("_sse") / F.col("n_test")).alias("rmse"),
+                      (1 - F.try_divide(F.col("_sse_previous"), F.col("_sst"))).alias("nse_previous_day"))
 
 
 def train_and_evaluate(daily: DataFrame, lookback: int = LOOKBACK_DAYS,
@@ -121,13 +125,15 @@ def train_and_evaluate(daily: DataFrame, lookback: int = LOOKBACK_DAYS,
     train = seqs.where("is_train")
     if not train.take(1):
         return daily.sparkSession.createDataFrame(
-            [], "country string, station_id string, n_train long, n_test long, nse double, rmse double")
+            [], "country string, station_id string, n_train long, n_test long, nse double, rmse double, "
+                "nse_previous_day double")
     scaled = _standardised(seqs, flow_scales(train))
     model = fit_flow_model(scaled.where("is_train"))
     sizes = train.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_train"))
     return (held_out_scores(model, scaled.where(~F.col("is_train")))
             .join(sizes, list(KEY), "left")
-            .select(*KEY, F.coalesce("n_train", F.lit(0)).alias("n_train"), "n_test", "nse", "rmse"))
+            .select(*KEY, F.coalesce("n_train", F.lit(0)).alias("n_train"), "n_test", "nse", "rmse",
+                    "nse_previous_day"))
 
 
 def flow_model_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,4 +52,4 @@ def test_held_out_skill_on_learnable_flow(spark):
     assert len(scores) == 2
     for r in scores:
         assert r.n_train > r.n_test > 0
-        assert r.nse > 0.9, r
+        assert r.nse > 0.9 > r.nse_previous_day, r
