@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -158,7 +157,6 @@ def identify(docs: DataFrame, sample: tuple[tuple[str, str], ...], id_col: str =
     (1 with a single language). A text that is NULL or has no letter is ``und`` with score 0, as is
     every text if the sample is empty. Ties go to the first language by name.
     """
-    id_type = docs.select(id_col).schema[0].dataType.simpleString()
     names = sorted({lang for lang, _ in sample})
 
     def predict(texts: list[str]) -> tuple[list[str], np.ndarray]:
@@ -171,16 +169,20 @@ def identify(docs: DataFrame, sample: tuple[tuple[str, str], ...], id_col: str =
         score[known] = 1 - ranked[known, 0] / ranked[known, 1] if len(names) > 1 else 1.0
         return [names[i] if k else UNKNOWN for i, k in zip(rates.argmin(axis=1), known)], score
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [t or "" for t in batch[text_col]]
-            part = np.cumsum([len(t) for t in texts]) // BATCH_CHARS
-            for p in np.unique(part):
-                low, high = np.searchsorted(part, [p, p + 1])
-                lang, score = predict(texts[low:high])
-                yield pd.DataFrame({id_col: batch[id_col].iloc[low:high], "lang_pred": lang, "score": score})
-
-    return docs.select(id_col, text_col).mapInPandas(run, f"{id_col} {id_type}, lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double")
+    def guess(column: pd.Series) -> pd.DataFrame:
+        texts = [t or "" for t in column]
+        part = np.cumsum([len(t) for t in texts]) // BATCH_CHARS
+        langs: list[str] = []
+        scores = [np.zeros(0)]
+        for p in np.unique(part):
+            low, high = np.searchsorted(part, [p, p + 1])
+            lang, score = predict(texts[low:high])
+            langs += lang
+            scores.append(score)
+        return pd.DataFrame({"lang_pred": pd.Series(langs, dtype=object), "score": np.concatenate(scores)})
+
+    return docs.select(id_col, guess(text_col).alias("guess")).select(id_col, "guess.lang_pred", "guess.score")
 
 
 def held_out(id_col: str = "doc_id"):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hydroframe.llm.text import word_count
 from hydroframe.session import materialize, table_path
 
 MAX_EPOCHS = 3
-ROWS_PER_SLICE = 1_000
+LEAST_ROWS_PER_SLICE = 1_000
 SHUFFLE_SEED = 7
 
 
@@ -64,12 +66,14 @@ def fair_mix(
     the time of the first pass; sorted by it, the sources are interleaved in proportion.
 
     A queue is summed in slices of the shuffled order, so a source with a third
-    of all rows is spread over many tasks. A source that is NULL is a source like
+    of all rows is spread over many tasks. Beyond a million rows a queue has as many
+    slices as a slice has rows, so neither sum outgrows a task. A source that is NULL is a source like
     any other. Rows of size 0 are taken no times.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     slim = materialize(rows.select("source", "size", order.alias("order")), "sizes")
-    slices = max(1, slim.count() // ROWS_PER_SLICE)
+    n_rows = slim.count()
+    slices = max(1, n_rows // max(LEAST_ROWS_PER_SLICE, isqrt(n_rows)))
     place = F.pmod(F.shiftright("order", 20), F.lit(slices))
     per_slice = slim.groupBy("source", place.alias("slice")).agg(F.sum("size").alias("slice_size"))
     per_slice = materialize(per_slice, "slices")

@@ -103,6 +103,19 @@ def dual_search(
     )
 
 
+def drawn_rows(data: DataFrame, size: int = SAMPLED_ROWS) -> DataFrame:
+    """``size`` vectors of each length (all, if fewer), chosen by hash.
+
+    Rows are thinned to about twice that many where they lie, so ranking them stays small at any number of rows.
+    """
+    data = data.withColumn("dim", F.size("v"))
+    counts = data.groupBy("dim").agg(F.count("*").alias("n"))
+    order = F.xxhash64("vec_id")
+    thinned = data.join(counts, "dim").where(F.pmod(order, F.col("n")) < 2 * size)
+    rank = F.row_number().over(Window.partitionBy("dim").orderBy(order, "vec_id"))
+    return thinned.withColumn("rank", rank).where(F.col("rank") <= size).select("vec_id", "v")
+
+
 def _nodes(rows: DataFrame, sample: dict[int, np.ndarray], k: int, side: str) -> DataFrame:
     """Top level of the index: rows near the same centre, packed into nodes of about ``ROWS_PER_NODE``."""
 
@@ -161,8 +174,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
     same = Window.partitionBy("v").orderBy("vec_id")
     data = vectors.select("vec_id", "v").withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
     data = materialize(data.drop("copy"), "vectors")
-    dims = Window.partitionBy(F.size("v")).orderBy(F.xxhash64("vec_id"), "vec_id")
-    drawn = data.withColumn("n", F.row_number().over(dims)).where(F.col("n") <= SAMPLED_ROWS).collect()
+    drawn = drawn_rows(data).collect()
     sample: dict[int, np.ndarray] = {}
     for dim in {len(r["v"]) for r in drawn}:
         sample[dim] = np.array([r["v"] for r in drawn if len(r["v"]) == dim], float)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,25 +92,18 @@ def pack(
     groups = max(1, -(-pieces.count() // pieces_per_group))
     id_type = pieces.schema["id"].dataType.simpleString()
 
-    def pack_group(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("slot", ignore_index=True)
-        bins, offsets, lengths = best_fit(group["length"].to_numpy(np.int64), costs)
-        return pd.DataFrame(
-            {
-                "id": group["id"],
-                "start": group["start"],
-                "length": group["length"],
-                "bin_id": group["grp"] * (1 << 32) + bins,
-                "bin_length": lengths[bins],
-                "bin_offset": offsets,
-            }
-        )
+    def pack_group(group: pa.Table) -> pa.Table:
+        group = group.sort_by("slot")
+        bins, offsets, lengths = best_fit(group["length"].to_numpy(), costs)
+        packed = group.select(["id", "start", "length"])
+        packed = packed.append_column("bin_id", pa.array((group["grp"].to_numpy() << 32) + bins))
+        return packed.append_column("bin_length", pa.array(lengths[bins])).append_column("bin_offset", pa.array(offsets))
 
     packed = (
         pieces.where("length > 0")
         .withColumn("grp", F.pmod(F.xxhash64("slot"), F.lit(groups)))
         .groupBy("grp")
-        .applyInPandas(
+        .applyInArrow(
             pack_group, f"id {id_type}, start long, length long, bin_id long, bin_length long, bin_offset long"
         )
     )

@@ -130,9 +130,13 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, with all its columns."""
+    """Keep the document with the smallest id of each group of near-duplicates, with all its columns.
+
+    Rows without an id stay. Rows that share an id stay together if one of them is the first of its group.
+    """
     groups = near_duplicates(docs, id_col, text_col)
-    copies = materialize(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), "copies")
+    copy = F.bool_and(F.col(id_col) != F.col("component_id")).alias("copy")
+    copies = materialize(groups.groupBy(id_col).agg(copy).where("copy").select(id_col), "copies")
     return docs.join(copies, id_col, "left_anti").select(docs.columns)
 
 

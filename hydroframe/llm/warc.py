@@ -30,7 +30,7 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def make_record(page_id: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
     """One response record, or a revisit record without payload if ``refers_to`` is given.
 
     Either block starts with HTTP headers that state the length of the full payload.
@@ -133,21 +133,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
-        records = (
-            make_record(
-                None if pd.isna(r.page_id) else int(r.page_id),
-                r.url,
-                r.html.encode(),
-                int(r.last) if r.page_id < r.last else None,
-                date,
-            )
-            for r in rows
-        )
+        records = (make_record(r.page_id, r.url, r.html.encode(), r.refers_to, date) for r in rows)
         frames = compress(records)
         while some := list(itertools.islice(frames, 256)):
             yield pd.DataFrame({"frame": some})
 
-    frames = pages.select("page_id", "url", "html", "last").mapInPandas(archive, "frame binary")
+    # ids travel as text: pandas would turn a column with NULLs into floats, which round large ids
+    refers_to = F.when(F.col("page_id") < F.col("last"), F.col("last")).cast("string").alias("refers_to")
+    records = pages.select(F.col("page_id").cast("string"), "url", "html", refers_to)
+    frames = records.mapInPandas(archive, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
 
 
@@ -160,8 +154,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for content in batch["content"]:
                 parsed = map(parse_record, decompress(content))
                 while some := list(itertools.islice(parsed, 1024)):
-                    out = pd.DataFrame(some, columns=columns)
-                    yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
+                    out = pd.DataFrame(some, columns=columns, dtype=object)
+                    yield out.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
 
     return spark.read.format("binaryFile").load(path).select("content").mapInPandas(records, RECORD)
 
