@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -63,19 +64,31 @@ def bound(q: Tree, d: Tree) -> float:
     ) + q.radius * d.radius
 
 
-def dual_search(
-    queries: np.ndarray, query_ids: np.ndarray, worst: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best rows of ``data`` for every query, except the query itself: query index, id, score.
+class QueryGroup:
+    """Queries under one cover tree, with the best matches found so far.
 
     ``worst`` holds a score for each query that its kth best match is known to reach.
+    """
+
+    def __init__(self, queries: np.ndarray, ids: np.ndarray, worst: np.ndarray):
+        self.queries, self.ids, self.worst = queries, ids, worst.astype(float)
+        self.tree = cover_tree(queries)
+        self.best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
+
+    def matches(self) -> pd.DataFrame:
+        scores, ids = (np.concatenate(x) for x in zip(*self.best))
+        return pd.DataFrame({"query_id": np.repeat(self.ids, [len(v) for _, v in self.best]), "vec_id": ids, "score": scores})
+
+
+def dual_search(group: QueryGroup, data: np.ndarray, ids: np.ndarray, k: int) -> None:
+    """Merge the rows of ``data`` into the ``k`` best matches of every query in the group, except the query itself.
+
     Pairs of nodes are visited from the highest bound down; a pair is discarded if its
     bound is below the worst kth score in the query node. Ties go to smaller ids.
     """
-    worst = worst.astype(float)
-    best: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
-    q_tree, d_tree = cover_tree(queries), cover_tree(data)
-    heap, tick = [(-bound(q_tree, d_tree), 0, q_tree, d_tree)], 0
+    queries, query_ids, worst, best = group.queries, group.ids, group.worst, group.best
+    d_tree = cover_tree(data)
+    heap, tick = [(-bound(group.tree, d_tree), 0, group.tree, d_tree)], 0
     while heap:
         high, _, q, d = heapq.heappop(heap)
         if -high + 1e-6 * abs(high) + 1e-6 < worst[q.rows].min():
@@ -95,12 +108,6 @@ def dual_search(
             best[at] = s[order], v[order]
             if len(order) == k:
                 worst[at] = max(worst[at], s[order[-1]])
-    sizes = [len(v) for _, v in best]
-    return (
-        np.repeat(query_ids, sizes),
-        np.concatenate([v for _, v in best]),
-        np.concatenate([s for s, _ in best]),
-    )
 
 
 def drawn_rows(data: DataFrame, size: int = SAMPLED_ROWS) -> DataFrame:
@@ -169,7 +176,9 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
     Queries and data are indexed alike in nodes with a centre and a covering radius. A score that the
     kth match of each query surely reaches comes from ``SAMPLED_ROWS`` rows of the data. Pairs
     of nodes whose bound is below it are discarded before any vectors meet; the others are searched by
-    cover trees, each pair in a task of its own.
+    cover trees. A query node meets its data nodes from the highest bound down, so that most are
+    discarded by what was found before. They are dealt over just as many tasks as keep the
+    cluster busy, each of which returns at most ``k`` matches a query.
     """
     same = Window.partitionBy("v").orderBy("vec_id")
     data = vectors.select("vec_id", "v").withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
@@ -187,20 +196,29 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = TOP) -> DataFra
         + F.col("d.radius") * F.sqrt(_dot("q.centre", "q.centre"))
         + F.col("q.radius") * F.col("d.radius")
     )
-    close = (F.col("q.dim") == F.col("d.dim")) & (highest * (1 + 1e-9) + 1e-6 >= F.col("q.floor"))
-    pairs = materialize(q.join(d, close).select("q.dim", F.col("q.node").alias("q_node"), F.col("d.node").alias("d_node")), "node-pairs")
+    close = (F.col("q.dim") == F.col("d.dim")) & (highest + F.abs(highest) * 1e-9 + 1e-6 >= F.col("q.floor"))
+    query_nodes = max(1, nodes[0].count())
+    shares = -(-2 * vectors.sparkSession.sparkContext.defaultParallelism // query_nodes)
+    share = F.pmod(F.xxhash64("d.node"), F.lit(shares)).alias("share")
+    pairs = q.join(d, close).select("q.dim", F.col("q.node").alias("q_node"), F.col("d.node").alias("d_node"), share, highest.alias("highest"))
+    pairs = materialize(pairs, "node-pairs")
     for n, side in zip(nodes, "qd"):
         content = n.select("dim", F.col("node").alias(f"{side}_node"), *(F.col(c).alias(f"{side}_{c}") for c in ("ids", "vectors", "worst")))
         pairs = pairs.join(content, ["dim", f"{side}_node"])
-    pairs = pairs.repartition(min(MAX_SEARCH_TASKS, max(1, nodes[0].count() * nodes[1].count())), "q_node", "d_node")
+    key = ["dim", "q_node", "share"]
+    pairs = pairs.repartition(min(MAX_SEARCH_TASKS, 4 * query_nodes * shares), *key).sortWithinPartitions(*key, F.desc("highest"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for p in batch.itertuples(index=False):
-                x = np.frombuffer(p.q_vectors).reshape(-1, p.dim)
-                y = np.frombuffer(p.d_vectors).reshape(-1, p.dim)
-                found = dual_search(x, np.frombuffer(p.q_ids, np.int64), np.frombuffer(p.q_worst), y, np.frombuffer(p.d_ids, np.int64), k)
-                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
+        rows = (p for batch in batches for p in batch.itertuples(index=False))
+        for _, same_queries in groupby(rows, lambda p: (p.dim, p.q_node, p.share)):
+            group = None
+            for p in same_queries:
+                if group is None:
+                    x = np.frombuffer(p.q_vectors).reshape(-1, p.dim)
+                    group = QueryGroup(x, np.frombuffer(p.q_ids, np.int64), np.frombuffer(p.q_worst))
+                if p.highest + abs(p.highest) * 1e-9 + 1e-6 >= group.worst.min():
+                    dual_search(group, np.frombuffer(p.d_vectors).reshape(-1, p.dim), np.frombuffer(p.d_ids, np.int64), k)
+            yield group.matches()
 
     found = pairs.drop("d_worst").mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
