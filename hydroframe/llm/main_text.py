@@ -22,13 +22,17 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 RAW = {"script", "style", "template", "noscript", "iframe", "textarea", "title", "xmp", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-# Elements that never hold article text.
+# Elements around an article rather than in it.
 SKIPPED = RAW | {"head", "nav", "footer", "aside", "form", "menu", "button", "select", "svg", "canvas", "object", "dialog"}
-# Words in a class, id or role that mark parts around an article; "has-sidebar" and the like only describe the layout.
+# Whole classes, ids and roles of such parts. Longer names that only contain one of the words mostly say something
+# else: a topic ("category-social"), a layout ("right-sidebar") or a page builder's text block.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?<!\bhas-)(?<!\bwith-)(?<!\bno-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|menu|nav\w*"
-    r"|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|comments?|respond|disqus|share|sharing|social|related"
-    r"|newsletter|subscribe|widget|search|complementary|contentinfo|pagination)(?:$|[\s_-])",
+    r"(?<!\S)(?:ads?|advert\w*|sponsor(?:s|ed)?|promo(?:s|tions?)?|banner|cookies?|consent|notices?|alert|popup|modal|menu"
+    r"|nav(?:bar|igation)?|breadcrumbs?|sidebar|footer|masthead|comments?|respond|disqus|share|sharing|social|related"
+    r"|newsletter|subscribe|widget|search|complementary|contentinfo|pagination"
+    r"|site-(?:header|footer|navigation)|(?:main|nav)-menu|main-nav|post-navigation|widget-area|search-form"
+    r"|comments-area|comment-(?:list|body|respond|form)|cookie-(?:banner|notice|consent|bar)|ad-(?:banner|container|slot|wrapper)"
+    r"|share-buttons|social-(?:share|links|icons)|related-(?:posts|articles)|newsletter-(?:signup|form))(?!\S)",
     re.I,
 )
 CONTAINERS = {"body", "main", "article", "section", "div", "td", "center"}
@@ -43,14 +47,32 @@ HOST_PARTS = 64
 PROSE = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li"}
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
+    """``blocks`` are the numbers of the text blocks inside; ``marked`` ones are skipped unless they hold the main text."""
+
     tag: str
     path: str
-    skipped: bool
+    marked: bool
     parent: Element | None
+    children: list[Element] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
     score: float = 0.0
+    prose: float = 0.0
+
+    def line(self) -> Iterator[Element]:
+        """The element and all around it, from the inside out."""
+        e: Element | None = self
+        while e:
+            yield e
+            e = e.parent
+
+
+@dataclass
+class Block:
+    text: str
+    size: int  # characters outside links
+    owner: Element
 
 
 def _path(parent: Element | None, tag: str, names: str) -> str:
@@ -59,14 +81,34 @@ def _path(parent: Element | None, tag: str, names: str) -> str:
     return f"{parent.path}>{step}" if parent and parent.path else step
 
 
-def parse(page: str) -> tuple[list[str], list[Element]]:
+def _unmark(blocks: list[Block], elements: list[Element]) -> None:
+    """Take the marks off elements that hold most of the page's prose, or its articles if none stands elsewhere."""
+    total, outside = 0.0, set()
+    for b in blocks:
+        line = list(b.owner.line())
+        weight = b.size if any(e.tag in PROSE for e in line) else b.size / 4
+        total += weight
+        for e in line:
+            e.prose += weight
+        if not any(e.marked for e in line):
+            outside.update(line)
+    articles = [e for e in elements if e.tag in ("article", "main") and not e.marked and e.prose]
+    if not any(e in outside for e in articles):
+        for article in articles:
+            for e in article.line():
+                e.marked = False
+    for e in elements:
+        e.marked = e.marked and e.prose <= total / 2
+
+
+def parse(page: str) -> tuple[list[Block], list[Element]]:
     """Text blocks outside skipped elements, in page order, and the containers with their block numbers and scores.
 
     A block scores its characters outside links for the nearest container, and half of that for the next
     one, if it is prose (a paragraph, heading, list item or quote); bare text counts for a quarter.
     """
-    blocks: list[str] = []
-    containers: list[Element] = []
+    found: list[Block] = []
+    elements: list[Element] = []
     root = here = Element("", "", False, None)
     parts: list[str] = []
     linked = 0
@@ -78,19 +120,8 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         size, linked = max(0, len(text) - linked), 0
-        if not text:
-            return
-        share, e = 0.25, here
-        while e:
-            if e.tag in PROSE:
-                share = 1.0
-            if e.tag in CONTAINERS:
-                if share:
-                    e.score += size * share
-                    share = share / 2 if share > 0.125 else 0
-                e.blocks.append(len(blocks))
-            e = e.parent
-        blocks.append(text)
+        if text:
+            found.append(Block(text, size, here))
 
     def close(until: Element | None) -> None:
         nonlocal here
@@ -98,7 +129,7 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not here.skipped:
+        if text:
             parts.append(text)
             linked += len(text) * bool(links)
 
@@ -110,7 +141,7 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
         if not m["tag"]:
             continue
         tag = m["tag"].lower()
-        if tag in ("br", "td", "th") and not here.skipped:
+        if tag in ("br", "td", "th"):
             parts.append(" ")
         if tag == "a":
             links = 0 if m["end"] else 1
@@ -142,21 +173,36 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
         given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(m["rest"])} if m["rest"] else {}
         names = f"{given.get('class', '')} {given.get('id', '')} {given.get('role', '')}"
         outside = tag == "header" and not any(s in here.path for s in ("article", "main"))
-        skipped = here.skipped or tag in SKIPPED or outside or tag not in ("html", "body") and bool(SKIPPED_NAMES.search(names))
-        here = Element(tag, _path(here, tag, given.get("class", "")) if tag in CONTAINERS else here.path, skipped, here)
-        if tag in CONTAINERS and not skipped:
-            containers.append(here)
+        marked = tag in SKIPPED or outside or tag not in ("html", "body") and bool(SKIPPED_NAMES.search(names))
+        here = Element(tag, _path(here, tag, given.get("class", "")) if tag in CONTAINERS else here.path, marked, here)
+        here.parent.children.append(here)
+        elements.append(here)
     add(page[at:])
     flush()
-    return blocks, containers
+    _unmark(found, elements)
+    blocks: list[Block] = []
+    for block in found:
+        line = list(block.owner.line())
+        if any(e.marked for e in line):
+            continue
+        share = 0.25
+        for e in line:
+            if e.tag in PROSE:
+                share = 1.0
+            if e.tag in CONTAINERS and share:
+                e.score += block.size * share
+                share = share / 2 if share > 0.125 else 0
+            e.blocks.append(len(blocks))
+        blocks.append(block)
+    return blocks, [e for e in elements if e.tag in CONTAINERS and e.blocks]
 
 
 def extract(page: str | None, path: str | None) -> str:
-    """Text of the containers at ``path``; without them, of the page's own best container, else all text."""
+    """Text of the containers at ``path``; without them, the page's own best container, else all text."""
     blocks, containers = parse(page or "")
     chosen = [c for c in containers if c.path == path] or sorted(containers, key=lambda c: -c.score)[:1]
     numbers = sorted({n for c in chosen for n in c.blocks}) if chosen else range(len(blocks))
-    return "\n".join(blocks[n] for n in numbers)
+    return "\n".join(blocks[n].text for n in numbers)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
