@@ -45,6 +45,8 @@ BLOCKS = CONTAINERS | {
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOST_PARTS = 64
 PROSE = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "li"}
+# Text outside such elements reads as prose from this many characters on.
+LONG_TEXT = 80
 
 
 @dataclass(eq=False)
@@ -74,6 +76,10 @@ class Block:
     size: int  # characters outside links
     owner: Element
 
+    def prose(self) -> int:
+        """Characters outside links if the block is a paragraph, heading, list item or quote, or long; else 0."""
+        return self.size if self.size >= LONG_TEXT or any(e.tag in PROSE for e in self.owner.line()) else 0
+
 
 def _path(parent: Element | None, tag: str, names: str) -> str:
     """Tags and classes from the root; digits become #, so numbered classes are the same on every page."""
@@ -197,11 +203,36 @@ def parse(page: str) -> tuple[list[Block], list[Element]]:
     return blocks, [e for e in elements if e.tag in CONTAINERS and e.blocks]
 
 
+def _whole(blocks: list[Block], chosen: list[Element]) -> set[int]:
+    """Numbers of the blocks in ``chosen`` and in the rest of the text that they are part of.
+
+    That is the article around them with the articles beside it. Without one, it is everything beside them
+    or beside an element around them that is mostly prose.
+    """
+    numbers = {n for c in chosen for n in c.blocks}
+    beside: set[Element] = set()
+    around: set[Element] = set()
+    for c in chosen:
+        articles = [e for e in c.line() if e.tag == "article"]
+        if articles:
+            beside.add(articles[-1].parent)
+        else:
+            around.update(c.line())
+    for e in beside:
+        numbers.update(n for a in e.children if a.tag == "article" for n in a.blocks)
+    for e in around.difference(chosen):
+        parts = [k.blocks for k in e.children if k not in around] + [[n] for n in e.blocks if blocks[n].owner is e]
+        for part in parts:
+            if 2 * sum(blocks[n].prose() for n in part) >= sum(len(blocks[n].text) for n in part):
+                numbers.update(part)
+    return numbers
+
+
 def extract(page: str | None, path: str | None) -> str:
-    """Text of the containers at ``path``; without them, the page's own best container, else all text."""
+    """Text that the containers at ``path`` are part of; without them, the page's own best container, else all text."""
     blocks, containers = parse(page or "")
     chosen = [c for c in containers if c.path == path] or sorted(containers, key=lambda c: -c.score)[:1]
-    numbers = sorted({n for c in chosen for n in c.blocks}) if chosen else range(len(blocks))
+    numbers = sorted(_whole(blocks, chosen)) if chosen else range(len(blocks))
     return "\n".join(blocks[n].text for n in numbers)
 
 
@@ -209,8 +240,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``(page_id, url, html)``; other columns are ignored.
 
     Every page votes for the paths of its containers with their scores. The votes are summed
-    per host before they are shuffled on, and each host's winning path extracts the text
-    of all its pages. Pages without a host (NULL or malformed url) form one host.
+    per host before they are shuffled on, and each host's winning path finds the text
+    of all its pages: the whole article around it, not only the part at that path. Pages without a host (NULL or malformed url) form one host.
     NULL or empty html gives an empty text. Repeated rows vote and return one by one.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
