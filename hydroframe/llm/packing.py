@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +24,41 @@ def sequence_cost(length: int) -> float:
     return length * (1 + length / ATTENTION_LENGTH)
 
 
+class Unplanned:
+    """Pieces that no open bin counts on yet, by size."""
+
+    def __init__(self, sizes: np.ndarray) -> None:
+        self.counts = Counter(sizes.tolist())
+        self.present = sum(1 << size for size in self.counts)  # bit s is set while a piece of size s is left
+
+    def fill(self, size: int, length: int) -> tuple[int, list[tuple[int, int]]]:
+        """Units that a bin of this length gets if it opens with ``size``, and the other pieces as (size, number)."""
+        room = largest = length - size
+        taken = []
+        while fitting := self.present & ((2 << largest) - 1):
+            other = fitting.bit_length() - 1
+            number = min(self.counts[other], room // other)
+            taken.append((other, number))
+            room -= number * other
+            largest = min(room, other - 1)
+        return length - room, taken
+
+    def take(self, size: int, number: int = 1) -> None:
+        left = self.counts[size] = max(0, self.counts[size] - number)
+        if not left:
+            self.present &= ~(1 << size)
+
+
 def best_fit(sizes: np.ndarray, costs: dict[int, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pack pieces into bins; returns each piece's bin, its offset there, and every bin's length.
 
-    Pieces go largest first into the open bin they fill best. If none has room,
-    a bin opens whose length costs least per unit that the remaining pieces can
-    put into it. At the end every bin shrinks to the shortest permitted length
-    that holds its contents.
+    Pieces go largest first into the open bin they fill best. If none has room, a bin opens. Each
+    permitted length is tried with the pieces that no other bin counts on, and the one that costs
+    least per unit it would really hold is taken. At the end every bin shrinks to the shortest
+    permitted length that holds its contents.
     """
     lengths = sorted(costs)
-    rest = int(sizes.sum())
+    unplanned = Unplanned(sizes)
     bins, offsets = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     capacity: list[int] = []
     used: list[int] = []
@@ -45,13 +73,16 @@ def best_fit(sizes: np.ndarray, costs: dict[int, float]) -> tuple[np.ndarray, np
             if not by_room[room]:
                 rooms &= ~(1 << room)
         else:
-            best = min((n for n in lengths if n >= size), key=lambda n: (costs[n] / min(n, rest), -n))
+            unplanned.take(size)
+            trials = {n: unplanned.fill(size, n) for n in lengths if n >= size}
+            best = min(trials, key=lambda n: (costs[lengths[bisect_left(lengths, trials[n][0])]] / trials[n][0], -n))
+            for other in trials[best][1]:
+                unplanned.take(*other)
             at, room = len(used), best
             capacity.append(best)
             used.append(0)
         bins[i], offsets[i] = at, used[at]
         used[at] += size
-        rest -= size
         if room > size:
             by_room.setdefault(room - size, []).append(at)
             rooms |= 1 << (room - size)
