@@ -1,4 +1,4 @@
-"""Quality rules: fixed limits, and an isolation forest on rule statistics."""
+"""Quality rules: fixed limits, and isolation forests on rule statistics."""
 
 from __future__ import annotations
 
@@ -22,16 +22,19 @@ TREES = 300
 SAMPLE = 64  # small samples keep groups of like anomalies from hiding each other
 MAX_GOOD_LOST = 0.001
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Statistics that one forest splits on: characters, repetition. In a common forest each group would hide the other's outliers.
+GROUPS = (slice(0, 4), slice(4, 7))
 _SPACE = " \t\n\v\f\r"
 _MARKS = string.punctuation.encode()
 _CAPITALS = string.ascii_uppercase.encode()
 
 
 def text_counts(text: str | None) -> tuple[list[int], list[float]]:
-    """The counts named in ``COUNTS``, and the statistics that the forest splits on.
+    """The counts named in ``COUNTS``, and the statistics that the forests split on.
 
     The statistics are logarithms of the shares of symbols, ASCII punctuation and capitals among the
-    characters, and of the mean word length, so they compare short and long texts. Repetition has a fixed limit.
+    characters, and of the mean word length; then of the shares of repeated lines, of words in repeated
+    passages and of distinct words. So they compare short and long texts.
     """
     text = text or ""
     data = text.encode()
@@ -56,6 +59,8 @@ def text_counts(text: str | None) -> tuple[list[int], list[float]]:
                     end = i + 3
     chars = max(word_chars, 1)
     shares = [symbols / chars, count(_MARKS) / chars, count(_CAPITALS) / chars, word_chars / max(n, 1)]
+    # long texts have fewer distinct words for their length
+    shares += [dup_lines / max(lines.total(), 1), repeated / max(n, 1), len(set(words)) / max(n, 1) ** 0.9]
     return [n, word_chars, symbols, dup_lines, repeated], [math.log(x + 0.01) for x in shares]
 
 
@@ -133,11 +138,12 @@ def calibrated_limit(lengths: np.ndarray, good: np.ndarray, max_good_lost: float
     return float((cuts[best - 1] + cuts[best]) / 2) if best else 0.0
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> IsolationForest | None:
-    """Fit the forest on at most ``labelled_rows`` labelled documents, chosen by hash, and calibrate its limit.
+def fit_rules(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> list[tuple[slice, IsolationForest]]:
+    """Fit a forest per group of statistics on at most ``labelled_rows`` labelled documents, chosen by hash.
 
-    Only their statistics reach the driver. Rows that fail the fixed limits take no part.
-    Returns None if no labelled document is left.
+    Only their statistics reach the driver. Rows that fail the fixed limits take no part. Each forest's limit
+    is calibrated on the rows that the ones before keep, and together they lose no more than the permitted
+    share of good rows. A further forest that finds no bad row is left out. Without labelled documents there is none.
     """
     chosen = (
         labels.where("doc_id is not null and quality is not null")
@@ -155,19 +161,30 @@ def fit_rules(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = found.select("doc_id", "quality", statistics("text").alias("x")).toPandas().sort_values("doc_id")
     if rows.empty:
-        return None
+        return []
     x, good = np.array(rows["x"].tolist()), rows["quality"].to_numpy() > 0
     usable = ~base_failed(x[:, : len(COUNTS)])
     if not usable.any():
-        return None
+        return []
     x, good = x[usable, len(COUNTS) :], good[usable]
-    forest = IsolationForest.fit(x)
-    forest.limit = calibrated_limit(forest.path_length(x), good)
-    return forest
-
-
-def verdict(text: Column, forest: IsolationForest | None) -> Column:
-    """Counts, ``base_failed``, ``path_length`` and ``kept`` of a text as a struct. NULL counts as empty."""
+    forests: list[tuple[slice, IsolationForest]] = []
+    kept = np.ones(len(x), bool)
+    for group in GROUPS:
+        forest = IsolationForest.fit(x[:, group])
+        lengths = forest.path_length(x[:, group])
+        lost = (good & ~kept).sum() / max(good.sum(), 1)
+        forest.limit = calibrated_limit(lengths[kept], good[kept], MAX_GOOD_LOST - lost) if kept.any() else 0.0
+        if forest.limit or not forests:
+            forests.append((group, forest))
+        kept &= lengths >= forest.limit
+    return forests
+
+
+def verdict(text: Column, forests: list[tuple[slice, IsolationForest]]) -> Column:
+    """Counts, ``base_failed``, ``path_length`` (the forests' shortest) and ``kept`` of a text as a struct.
+
+    NULL counts as empty.
+    """
 
     fields = ", ".join(f"{c} long" for c in COUNTS)
 
@@ -176,23 +193,25 @@ def verdict(text: Column, forest: IsolationForest | None) -> Column:
         both = [text_counts(t) for t in texts]
         counts = np.array([a for a, _ in both], np.int64).reshape(-1, len(COUNTS))
         failed = base_failed(counts)
-        out = pd.DataFrame(counts, columns=list(COUNTS)).assign(base_failed=failed)
-        if forest is None:
-            return out.assign(path_length=np.nan, kept=~failed)
-        lengths = forest.path_length(np.array([b for _, b in both]).reshape(len(both), -1)) if both else np.zeros(0)
-        return out.assign(path_length=lengths, kept=~failed & (lengths >= forest.limit))
+        statistics = np.array([b for _, b in both]).reshape(len(both), -1)
+        shortest, kept = np.full(len(both), np.nan), ~failed
+        for group, forest in forests if both else []:
+            lengths = forest.path_length(statistics[:, group])
+            shortest = np.fmin(shortest, lengths)
+            kept &= lengths >= forest.limit
+        return pd.DataFrame(counts, columns=list(COUNTS)).assign(base_failed=failed, path_length=shortest, kept=kept)
 
     return judge(text)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the fixed limits and the forest, with all their columns."""
+    """The documents that pass the fixed limits and the forests, with all their columns."""
     return docs.where(verdict(F.col("text"), fit_rules(docs, labels))["kept"])
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and the verdict on every document."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    forest = fit_rules(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    judged = docs.select("doc_id", verdict(F.col("text"), forest).alias("v"))
+    forests = fit_rules(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    judged = docs.select("doc_id", verdict(F.col("text"), forests).alias("v"))
     return judged.select("doc_id", *(f"v.{c}" for c in COUNTS), "v.base_failed", "v.kept", "v.path_length")
