@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,26 +17,31 @@ HOLD_OUT_FOLDS = 4
 HELD_OUT_FOLD = 2
 SAMPLE_TEXTS = 32
 SAMPLE_CHARS = 1000
-MAX_LETTERS = 254
+# Symbols of a language with a column in its parse table, the most frequent ones; all others are looked up by search.
+TABLE_SYMBOLS = 128
 SEGMENT = 512
 BATCH_CHARS = 2_000_000
 UNKNOWN = "und"
 
 
+def lower(c: str) -> str:
+    """The letter in lower case, or itself where that is more than one character."""
+    return x if len(x := c.lower()) == 1 else c
+
+
 def letters_of(sample: tuple[tuple[str, str], ...]) -> str:
-    """The letters of the labelled text in lower case, the most frequent ones if there are very many."""
-    counts = Counter(c for _, text in sample for c in text.lower() if c.isalpha())
-    return "".join(sorted(c for c, _ in counts.most_common(MAX_LETTERS)))
+    """All letters of the labelled text in lower case."""
+    return "".join(sorted({lower(c) for c in set().union(*(text for _, text in sample)) if c.isalpha()}))
 
 
 @lru_cache(maxsize=2)
 def code_table(letters: str) -> np.ndarray:
     """Code of every code point: 0 for anything but a letter, 1 for a letter not learned, then the alphabet."""
-    table = np.zeros(0x110000, np.uint8)
-    for start in range(0, 0x110000, 0x1000):
-        for c in range(start, start + 0x1000):
-            if chr(c).isalpha():
-                table[c] = 2 + letters.index(x) if (x := chr(c).lower()) in letters and len(x) == 1 else 1
+    table = np.zeros(0x110000, np.min_scalar_type(len(letters) + 1))
+    learned = {c: code for code, c in enumerate(letters, 2)}
+    for c in map(chr, range(0x110000)):
+        if c.isalpha():
+            table[ord(c)] = learned.get(lower(c), 1)
     return table
 
 
@@ -49,13 +55,49 @@ def codes_of(texts: list[str], letters: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[keep], owner[keep]
 
 
-def suffix_automaton(codes: np.ndarray, symbols: int) -> np.ndarray:
-    """Transition table of the parse: ``2 * row offset + 1`` where a phrase ended before the symbol.
+@dataclass
+class ParseTable:
+    """Transitions of the parse: ``2 * row offset + 1`` where a phrase ended before the symbol.
+
+    ``symbol_of`` turns letter codes into the language's own symbols, the most frequent ones first. These have
+    a column each in ``dense``. Transitions by the others are few: ``keys`` (row offset and symbol) and
+    ``values`` hold them in order, and ``first`` those from the start state, for where there is no longer match.
+    """
 
-    The automaton recognises every substring of ``codes``. Where a longer match
-    does not exist, the entry leads on from the start state instead and is odd,
-    so one lookup per character both parses and counts.
+    symbol_of: np.ndarray
+    dense: np.ndarray
+    width: int
+    keys: np.ndarray
+    values: np.ndarray
+    first: np.ndarray
+
+    def step(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The entries that follow ``state`` (entries as well) by one symbol each."""
+        rows = state >> 1
+        if not len(self.keys):
+            return self.dense[rows + symbols]
+        found = self.dense[rows + np.minimum(symbols, self.width - 1)]
+        rare = np.flatnonzero(symbols >= self.width)
+        key = rows[rare].astype(np.int64) * len(self.first) + symbols[rare]
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        found[rare] = np.where(self.keys[at] == key, self.values[at], self.first[symbols[rare]])
+        return found
+
+
+def suffix_automaton(codes: np.ndarray, letters: int) -> ParseTable:
+    """Parse table of the automaton that recognises every substring of ``codes``, of an alphabet of ``letters``.
+
+    Where a longer match does not exist, the entry leads on from the start state
+    instead and is odd, so one lookup per character both parses and counts.
     """
+    counts = np.bincount(codes, minlength=letters + 2)
+    counts[:2] = 0
+    own = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    symbols = len(own) + 2
+    symbol_of = np.ones(letters + 2, np.min_scalar_type(symbols - 1))
+    symbol_of[0] = 0
+    symbol_of[own] = np.arange(2, symbols)
+    codes = symbol_of[codes]
     step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in codes.tolist():
@@ -81,21 +123,29 @@ def suffix_automaton(codes: np.ndarray, symbols: int) -> np.ndarray:
                     p = link[p]
                 link[q] = link[new] = clone
         last = new
-    table = np.zeros((len(step), symbols), np.int32)
-    for state, steps in enumerate(step):
-        table[state, list(steps)] = list(steps.values())
+    width = min(symbols, TABLE_SYMBOLS)
+    row = np.repeat(np.arange(len(step)), [len(steps) for steps in step])
+    symbol = np.fromiter(chain.from_iterable(step), np.int64)
+    to = np.fromiter(chain.from_iterable(steps.values() for steps in step), np.int64)
+    table = np.zeros((len(step), width), np.int32)
+    common = symbol < width
+    table[row[common], symbol[common]] = to[common]
     missing = table == 0
-    table = np.where(missing, table[0], table) * symbols * 2 + missing
-    return table.ravel()
+    table = np.where(missing, table[0], table) * width * 2 + missing
+    first = np.ones(symbols, np.int32)
+    first[symbol[row == 0]] += (to[row == 0] * width * 2).astype(np.int32)
+    keys, values = (row * width * symbols + symbol)[~common], (to * width * 2)[~common].astype(np.int32)
+    order = np.argsort(keys)
+    return ParseTable(symbol_of, table.ravel(), width, keys[order], values[order], first)
 
 
 @lru_cache(maxsize=2)
-def fitted(sample: tuple[tuple[str, str], ...]) -> tuple[str, list[str], list[np.ndarray]]:
+def fitted(sample: tuple[tuple[str, str], ...]) -> tuple[str, list[str], list[ParseTable]]:
     """Alphabet, languages, and each language's parse table; built once per worker process."""
     letters = letters_of(sample)
     names = sorted({lang for lang, _ in sample})
     texts = [" ".join(text for lang, text in sample if lang == name) for name in names]
-    return letters, names, [suffix_automaton(codes_of([t], letters)[0], len(letters) + 2) for t in texts]
+    return letters, names, [suffix_automaton(codes_of([t], letters)[0], len(letters)) for t in texts]
 
 
 def phrases_per_character(texts: list[str], sample: tuple[tuple[str, str], ...]) -> np.ndarray:
@@ -116,11 +166,12 @@ def phrases_per_character(texts: list[str], sample: tuple[tuple[str, str], ...])
     active = np.searchsorted(-lengths, -np.arange(SEGMENT), side="left")
     out = np.full((len(texts), len(names)), np.inf)
     for k, table in enumerate(tables):
+        symbols = table.symbol_of[codes]
         state = np.zeros(len(starts), np.int32)
         phrases = np.ones(len(starts), np.int32)
         for i in range(lengths[0] if len(lengths) else 0):
             n = active[i]
-            found = table[(state[:n] >> 1) + codes[starts[:n] + i]]
+            found = table.step(state[:n], symbols[starts[:n] + i])
             phrases[:n] += found & 1
             state[:n] = found
         total = np.bincount(owner[starts], phrases, minlength=len(texts)) if len(starts) else np.zeros(len(texts))
