@@ -111,21 +111,29 @@ def regions_of(distance: np.ndarray, percent: int) -> np.ndarray:
     return distance <= distance.min(axis=1, keepdims=True) + 2 * (100 - percent) / 100 + 1e-9
 
 
-def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that connect the same sets as all links between ``sets`` do, found by cutting them into regions again and again.
+def _merge(group: np.ndarray, rows: np.ndarray) -> None:
+    """Give the groups of ``rows`` one number, the smallest of theirs."""
+    numbers = np.unique(group[rows])
+    if len(numbers) > 1:
+        group[np.isin(group, numbers)] = numbers[0]
+
+
+def linked_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    """Number of the first set that each set is connected to over links, found by cutting the sets into regions again and again.
 
     All links of a pivot are found when it is compared. A set that is linked to a pivot needs no more comparisons if every set that is
     not is too far from it: its other partners are connected over the pivot.
     """
-    found, reach = [], (100 - percent) / 100 + 1e-9
-    todo = [np.arange(len(sets))]
+    group, reach = np.arange(len(sets)), (100 - percent) / 100 + 1e-9
+    todo = [group.copy()]
     while todo:
         rows = todo.pop()
-        if len(rows) < 2:
+        if (group[rows] == group[rows[:1]]).all():
             continue
         count = PIVOTS if len(rows) > 8 * PIVOTS else 1
         distance, linked = Sets([sets[r] for r in rows]).compare([sets[r] for r in rows[:count]], percent)
-        found += [(rows[p], rows[r]) for r, p in zip(*np.nonzero(linked)) if p != r]
+        for i in range(count):
+            _merge(group, rows[linked[:, i]])
         far = np.where(linked, np.inf, distance).min(axis=0)
         open_rows = ~linked | (distance >= far - reach)
         open_rows[:count] = False
@@ -134,7 +142,7 @@ def linked_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[in
             todo += [rows[inside[:, i]] for i in range(count)]
         else:  # the regions overlap so much that they save nothing
             todo.append(rows[open_rows.all(axis=1)])
-    return found
+    return group
 
 
 def _sets_of(column: pa.Array) -> list[np.ndarray]:
@@ -142,15 +150,15 @@ def _sets_of(column: pa.Array) -> list[np.ndarray]:
 
 
 def _join_regions(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``(a, b)`` within regions that each fit into one task."""
+    """Links ``(a, b)`` that connect the linked sets of each region; a region fits into one task."""
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _sets_of(batch.column(2))))
         for _, region in groupby(rows, lambda row: row[0]):
             _, names, members = zip(*region)
-            links = np.array(linked_sets(list(members), percent), np.int64).reshape(-1, 2)
-            names = np.array(names, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(names[links[:, 0]]), pa.array(names[links[:, 1]])], names=["a", "b"])
+            group, names = linked_groups(list(members), percent), np.array(names, np.int64)
+            rest = group != np.arange(len(group))
+            yield pa.RecordBatch.from_arrays([pa.array(names[rest]), pa.array(names[group[rest]])], names=["a", "b"])
 
     rows = regions.select("region", "name").join(sets.select("name", "shingles"), "name").select("region", "name", "shingles")
     return rows.repartition("region").sortWithinPartitions("region", "name").mapInArrow(join, "a long, b long")
@@ -214,24 +222,36 @@ def set_links(regions: DataFrame, sets: DataFrame, percent: int = PERCENT, limit
         cuts += 1
 
 
-def _star(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ``(key, name)`` that connect the same names as all keys of the batch do, with one row for each different key.
 
-    Names that share a key with a smaller one in the batch are tied to it by a key of their own, so that
-    a key of very many documents is not shuffled once for each of them.
+    Names that share keys within the batch are tied to the smallest of them by a key of their own, and only that one has their keys. So a
+    key of very many documents is not shuffled once for each of them.
     """
     for batch in batches:
         keys = [np.frombuffer(k, np.uint64) for k in batch.column("keys").to_pylist()]
         key = np.concatenate([*keys, np.zeros(0, np.uint64)])
-        name = np.repeat(batch.column("name").to_numpy(), [len(k) for k in keys])
+        names, own = np.unique(batch.column("name").to_numpy(), return_inverse=True)
+        name = np.repeat(own, [len(k) for k in keys])
         order = np.lexsort((name, key))
         key, name = key[order], name[order]
+        again = np.flatnonzero((key[1:] == key[:-1]) & (name[1:] != name[:-1]))
+        first = list(range(len(names)))
+
+        def root(i: int) -> int:
+            while first[i] != i:
+                first[i] = i = first[first[i]]
+            return i
+
+        for a, b in np.unique(np.stack([name[again], name[again + 1]]), axis=1).T.tolist():
+            a, b = sorted((root(a), root(b)))
+            first[b] = a
+        roots = np.array([root(i) for i in range(len(names))], np.int64)
         new = np.ones(len(key), bool)
         new[1:] = key[1:] != key[:-1]
-        first = name[np.flatnonzero(new)][np.cumsum(new) - 1]
-        ties = np.unique(np.stack([first, name])[:, first != name], axis=1)
-        tie = _mix(ties[0].view(np.uint64) + np.uint64(1))
-        out = np.concatenate([key[new], tie, tie]).view(np.int64), np.concatenate([name[new], ties[1], ties[0]])
+        tied = np.flatnonzero(roots != np.arange(len(names)))
+        tie = _mix(names[roots[tied]].view(np.uint64) + np.uint64(1))
+        out = np.concatenate([key[new], tie, tie]).view(np.int64), names[np.concatenate([roots[name[new]], tied, roots[tied]])]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in out], names=["key", "name"])
 
 
@@ -262,7 +282,7 @@ def similar_documents(
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("check"))
     rows = materialize(texts.select("id", "check", summary("text").alias("s")).select("id", "check", "s.*"), "shingle-counts")
-    keys = rows.where("length(keys) > 0").select("name", "keys").mapInArrow(_star, "key long, name long").distinct()
+    keys = rows.where("length(keys) > 0").select("name", "keys").mapInArrow(_shared_keys, "key long, name long")
     near = keys.withColumn("first", F.min("name").over(Window.partitionBy("key"))).where("name != first")
     regions = materialize(connected_components(near.select(F.col("name").alias("a"), F.col("first").alias("b"))).select(F.col("component").alias("region"), F.col("node").alias("name")), "neighbourhoods")
     # one text of each set is read again for its shingles
