@@ -16,7 +16,9 @@ from hydroframe.session import table_path
 HOLD_OUT_FOLDS = 4
 HELD_OUT_FOLD = 2
 SAMPLE_TEXTS = 32
-SAMPLE_CHARS = 1000
+# Preferred length of a labelled text, and the length of all texts of a language together from which on no more are taken.
+TEXT_CHARS = 1000
+SAMPLE_CHARS = 32_000
 # Symbols of a language with a column in its parse table, the most frequent ones; all others are looked up by search.
 TABLE_SYMBOLS = 128
 SEGMENT = 512
@@ -123,6 +125,8 @@ def suffix_automaton(codes: np.ndarray, letters: int) -> ParseTable:
                     p = link[p]
                 link[q] = link[new] = clone
         last = new
+    step.append({})
+    alone = len(step) - 1  # reached by a letter that is nowhere in ``codes``; every next symbol starts a phrase
     width = min(symbols, TABLE_SYMBOLS)
     row = np.repeat(np.arange(len(step)), [len(steps) for steps in step])
     symbol = np.fromiter(chain.from_iterable(step), np.int64)
@@ -131,9 +135,12 @@ def suffix_automaton(codes: np.ndarray, letters: int) -> ParseTable:
     common = symbol < width
     table[row[common], symbol[common]] = to[common]
     missing = table == 0
-    table = np.where(missing, table[0], table) * width * 2 + missing
-    first = np.ones(symbols, np.int32)
-    first[symbol[row == 0]] += (to[row == 0] * width * 2).astype(np.int32)
+    table = np.where(missing, table[0], table)
+    table[table == 0] = alone
+    table = table * width * 2 + missing
+    first = np.full(symbols, alone)
+    first[symbol[row == 0]] = to[row == 0]
+    first = (first * width * 2 + 1).astype(np.int32)
     keys, values = (row * width * symbols + symbol)[~common], (to * width * 2)[~common].astype(np.int32)
     order = np.argsort(keys)
     return ParseTable(symbol_of, table.ravel(), width, keys[order], values[order], first)
@@ -148,57 +155,108 @@ def fitted(sample: tuple[tuple[str, str], ...]) -> tuple[str, list[str], list[Pa
     return letters, names, [suffix_automaton(codes_of([t], letters)[0], len(letters)) for t in texts]
 
 
+@dataclass
+class Segments:
+    """Pieces of up to ``SEGMENT`` codes that are parsed side by side: where they start, their lengths, and the piece after each (-1: none)."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
+    after: np.ndarray
+
+
+def segments_of(sizes: np.ndarray) -> Segments:
+    """The pieces of texts of the given sizes, long ones first."""
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    starts = np.flatnonzero(within % SEGMENT == 0)
+    lengths = np.diff(np.append(starts, len(within)))
+    order = np.argsort(-lengths, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    follows = np.append(within[starts[1:]] > 0, False) if len(starts) else np.zeros(0, bool)
+    after = np.where(follows, np.append(place[1:], -1), -1)
+    return Segments(starts[order], lengths[order], after[order])
+
+
+def count_phrases(table: ParseTable, symbols: np.ndarray, pieces: Segments) -> np.ndarray:
+    """Phrases of the greedy longest-match parse that start in each piece.
+
+    At first every piece starts a phrase. Then the last phrase of each piece runs on into the next one, and the parse
+    from there replaces the first one up to the place where both start a phrase. From such a place on they are the same.
+    """
+    starts, lengths = pieces.starts, pieces.lengths
+    begins = np.zeros(len(symbols), np.int8)
+    begins[starts] = 1
+    active = np.searchsorted(-lengths, -np.arange(SEGMENT), side="left")
+    leave = np.zeros(len(starts), np.int32)
+    for i in range(lengths[0] if len(lengths) else 0):
+        n = active[i]
+        leave[:n] = table.step(leave[:n], symbols[starts[:n] + i])
+        if i:
+            begins[starts[:n] + i] = leave[:n] & 1
+    first = np.add.reduceat(begins, starts[np.argsort(starts)], dtype=np.int64)[np.argsort(np.argsort(starts))] if len(starts) else np.zeros(0, np.int64)
+    change, own = np.zeros(len(starts), np.int64), leave.copy()
+    before = np.flatnonzero(pieces.after >= 0)
+    while len(before):
+        now = pieces.after[before]
+        state, end = leave[before], own[now].copy()
+        change[now] = 0
+        open_pieces = np.arange(len(now))
+        for i in range(SEGMENT):
+            open_pieces = open_pieces[lengths[now[open_pieces]] > i]
+            if not len(open_pieces):
+                break
+            at = starts[now[open_pieces]] + i
+            state[open_pieces] = found = table.step(state[open_pieces], symbols[at])
+            met = (found & 1 > 0) & (begins[at] > 0)
+            change[now[open_pieces]] += (found & 1) - begins[at]
+            last = lengths[now[open_pieces]] == i + 1
+            end[open_pieces[last & ~met]] = found[last & ~met]
+            open_pieces = open_pieces[~met]
+        other = end >> 1 != leave[now] >> 1
+        leave[now] = end
+        before = now[other & (pieces.after[now] >= 0)]
+    return first + change
+
+
 def phrases_per_character(texts: list[str], sample: tuple[tuple[str, str], ...]) -> np.ndarray:
     """For each text and language, phrases of the greedy longest-match parse divided by characters.
 
-    Texts are parsed in segments of ``SEGMENT`` characters side by side; every segment starts a
-    phrase. Texts without a letter get infinity.
+    Texts without a letter get infinity.
     """
     letters, names, tables = fitted(sample)
     codes, owner = codes_of(texts, letters)
     sizes = np.bincount(owner, minlength=len(texts))
     has_letter = np.bincount(owner, codes > 0, minlength=len(texts)) > 0
-    within = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    starts = np.flatnonzero(within % SEGMENT == 0)
-    lengths = np.diff(np.append(starts, len(codes)))
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths = starts[order], lengths[order]
-    active = np.searchsorted(-lengths, -np.arange(SEGMENT), side="left")
+    pieces = segments_of(sizes)
     out = np.full((len(texts), len(names)), np.inf)
     for k, table in enumerate(tables):
-        symbols = table.symbol_of[codes]
-        state = np.zeros(len(starts), np.int32)
-        phrases = np.ones(len(starts), np.int32)
-        for i in range(lengths[0] if len(lengths) else 0):
-            n = active[i]
-            found = table.step(state[:n], symbols[starts[:n] + i])
-            phrases[:n] += found & 1
-            state[:n] = found
-        total = np.bincount(owner[starts], phrases, minlength=len(texts)) if len(starts) else np.zeros(len(texts))
+        phrases = count_phrases(table, table.symbol_of[codes], pieces)
+        total = np.bincount(owner[pieces.starts], phrases, minlength=len(texts)) if len(codes) else np.zeros(len(texts))
         out[has_letter, k] = total[has_letter] / sizes[has_letter]
     return out
 
 
 def labelled_sample(
-    docs: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS
+    docs: DataFrame, texts: int = SAMPLE_TEXTS, text_chars: int = TEXT_CHARS, chars: int = SAMPLE_CHARS
 ) -> tuple[tuple[str, str], ...]:
-    """At most ``texts`` labelled texts per language of up to ``chars`` characters, chosen by hash.
+    """At most ``texts`` whole labelled texts per language, chosen by hash; none is added once they have ``chars`` characters.
 
-    Longer texts are cut to that length and taken only where others are too few. So are texts below a
-    third of it; a language that is known from short texts alone is learned from these.
+    Texts of a third of ``text_chars`` up to it come first, then longer ones, the shortest first, then shorter ones. So a language that is
+    known from very long or very short texts alone is learned from these.
     """
     size = F.length("text")
     order = Window.partitionBy("lang").orderBy(
-        size <= chars // 3, F.greatest(size, F.lit(chars)), F.xxhash64("text"), "text"
+        size <= text_chars // 3, F.greatest(size, F.lit(text_chars)), F.xxhash64("text"), "text"
     )
-    rows = (
+    ranked = (
         docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", "text")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= texts)
-        .select("lang", F.substring("text", 1, chars).alias("text"))
     )
-    return tuple(sorted((r["lang"], r["text"]) for r in rows.collect()))
+    earlier = Window.partitionBy("lang").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    rows = ranked.withColumn("earlier", F.sum(size).over(earlier)).where(F.coalesce("earlier", F.lit(0)) < chars)
+    return tuple(sorted((r["lang"], r["text"]) for r in rows.select("lang", "text").collect()))
 
 
 def identify(docs: DataFrame, sample: tuple[tuple[str, str], ...], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

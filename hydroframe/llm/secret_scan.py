@@ -51,39 +51,56 @@ def _battery(token: Column, alphabet: str, coincidence: float) -> Column:
     held against its distribution for ordinary text (noncentral, growing with the
     length), so short tokens cannot reach a small value.
     """
-    size = len(alphabet)
+    size, free = len(alphabet), len(alphabet) - 1
+
+    def sums(codes: Column) -> Column:
+        """How often equal codes meet, the total of the codes, and how many are in the upper half: each in one pass."""
+        repeats = F.aggregate(
+            F.array_sort(codes),
+            F.struct(F.lit(-1).alias("last"), F.lit(0).alias("run"), F.lit(0.0).alias("squares")),
+            lambda acc, c: let(F.when(acc["last"] == c, acc["run"] + 1).otherwise(F.lit(1)), lambda run: F.struct(
+                c.alias("last"), run.alias("run"), (acc["squares"] + 2 * run - 1).alias("squares"))),
+            lambda acc: acc["squares"],
+        )
+        total = F.aggregate(codes, F.lit(0.0), lambda acc, c: acc + c)
+        above = F.aggregate(codes, F.lit(0.0), lambda acc, c: acc + (c >= size // 2).cast("double"))
+        return F.struct(F.size(codes).cast("double").alias("n"), repeats.alias("squares"), total.alias("total"), above.alias("above"))
+
+    def order(codes: Column, s: Column) -> Column:
+        """Changes between the halves of the alphabet, spread of the codes and product of neighbours, in one pass."""
+        mean = s["total"] / s["n"]
+        names = ("last", "changes", "variance", "product")
+
+        def step(acc: Column, c: Column) -> Column:
+            crossed = ((acc["last"] >= size // 2) != (c >= size // 2)).cast("int")
+            first = acc["last"] < 0
+            values = (
+                c, acc["changes"] + F.when(first, 0).otherwise(crossed), acc["variance"] + (c - mean) * (c - mean),
+                acc["product"] + F.when(first, 0.0).otherwise((acc["last"] - mean) * (c - mean)))
+            return F.struct(*(v.alias(name) for v, name in zip(values, names)))
+
+        start = F.struct(*(F.lit(v).alias(name) for v, name in zip((-1, 0, 0.0, 0.0), names)))
+        return F.aggregate(codes, start, step)
+
+    def chance(s: Column, o: Column) -> Column:
+        n = s["n"]
+
+        def result(chi2: Column) -> Column:
+            cube = F.pow(F.greatest(chi2, F.lit(0.0)) / free, F.lit(1 / 3))
+            uneven = 1 - _below((cube - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5)
+            expected = s["above"] * (n - s["above"]) * 2 / n + 1
+            spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.01)))
+            clumped = 2 * (1 - _below(F.abs(o["changes"] + 1 - expected) / spread))
+            serial = (o["product"] / F.greatest(o["variance"], F.lit(0.01)) + 1 / n) * F.sqrt(n)
+            dependent = 2 * (1 - _below(F.abs(serial)))
+            shift = n * (size * coincidence - 1)
+            ordinary = _below((chi2 - (free + shift)) / F.sqrt(2 * (free + 2 * shift)))
+            return F.when(3 * F.least(uneven, clumped, dependent) < REJECT_RANDOM, 1.0).otherwise(ordinary)
+
+        return let(s["squares"] * size / n - n, result)
 
     def tests(codes: Column) -> Column:
-        n = F.size(codes).cast("double")
-        squares = F.aggregate(
-            F.array_distinct(codes),
-            F.lit(0.0),
-            lambda acc, c: acc + F.pow(F.size(F.filter(codes, lambda x: x == c)).cast("double"), F.lit(2.0)),
-        )
-        chi2 = squares * size / n - n
-        free = size - 1
-        cube = F.pow(F.greatest(chi2, F.lit(0.0)) / free, F.lit(1 / 3))
-        uneven = 1 - _below((cube - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5)
-
-        high = F.transform(codes, lambda c: (c >= size // 2).cast("int"))
-        above = F.size(F.filter(codes, lambda c: c >= size // 2)).cast("double")
-        below = n - above
-        pairs = F.arrays_zip(F.slice(high, 1, F.size(high) - 1).alias("x"), F.slice(high, 2, F.size(high) - 1).alias("y"))
-        runs = F.size(F.filter(pairs, lambda p: p["x"] != p["y"])) + 1
-        expected = above * below * 2 / n + 1
-        spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(0.01)))
-        clumped = 2 * (1 - _below(F.abs(runs - expected) / spread))
-
-        mean = F.aggregate(codes, F.lit(0.0), lambda acc, c: acc + c) / n
-        variance = F.aggregate(codes, F.lit(0.0), lambda acc, c: acc + (c - mean) * (c - mean))
-        steps = F.arrays_zip(F.slice(codes, 1, F.size(codes) - 1).alias("x"), F.slice(codes, 2, F.size(codes) - 1).alias("y"))
-        product = F.aggregate(steps, F.lit(0.0), lambda acc, p: acc + (p["x"] - mean) * (p["y"] - mean))
-        serial = (product / F.greatest(variance, F.lit(0.01)) + 1 / n) * F.sqrt(n)
-        dependent = 2 * (1 - _below(F.abs(serial)))
-
-        shift = n * (size * coincidence - 1)
-        ordinary = _below((chi2 - (free + shift)) / F.sqrt(2 * (free + 2 * shift)))
-        return F.when(3 * F.least(uneven, clumped, dependent) < REJECT_RANDOM, 1.0).otherwise(ordinary)
+        return let(sums(codes), lambda s: let(order(codes, s), lambda o: chance(s, o)))
 
     text = F.lower(token) if alphabet.islower() else F.translate(token, "-_", "+/")
     codes = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(alphabet), c) - 1)
@@ -130,11 +147,15 @@ def discovery_levels(texts: DataFrame, text_col: str = "text", rate: float = FAL
     return levels
 
 
+def no_spans() -> Column:
+    return F.expr("cast(array() as array<struct<start:int,rank:int,end:int>>)")
+
+
 def _spans(text: Column, rank: int, pattern: str, keep) -> Column:
     """``array<struct<start, rank, end>>`` of the matches that ``keep(match)`` accepts, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,rank:int,end:int>>)").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
 
     def step(acc: Column, x: Column) -> Column:
         begin = acc["at"] + F.length(x["gap"])
@@ -143,8 +164,7 @@ def _spans(text: Column, rank: int, pattern: str, keep) -> Column:
         return F.struct(end.alias("at"), F.when(keep(x["match"]), F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
 
     pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int>>)")
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda acc: acc["spans"])).otherwise(none)
+    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda acc: acc["spans"])).otherwise(no_spans())
 
 
 def known_spans(text: Column) -> Column:
@@ -161,9 +181,11 @@ def known_spans(text: Column) -> Column:
 
 
 def random_spans(text: Column, levels: list[int]) -> Column:
-    """Spans of long tokens whose randomness is a discovery at the corpus's levels."""
+    """Spans of long tokens whose randomness is a discovery at the corpus's levels. Each different token is tested once."""
     needed = F.array(*map(F.lit, levels))
-    return _spans(text, len(SHAPES), TOKEN, lambda m: _bin(ordinary_chance(m)) >= needed[_length_class(m)])
+    tokens = F.array_distinct(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)))
+    found = F.filter(tokens, lambda t: _bin(ordinary_chance(t)) >= needed[_length_class(t)])
+    return let(found, lambda hits: F.when(F.size(hits) > 0, _spans(text, len(SHAPES), TOKEN, lambda m: F.array_contains(hits, m))).otherwise(no_spans()))
 
 
 def _listed(spans: Column) -> Column:
