@@ -80,7 +80,7 @@ def _blocks(words: DataFrame) -> DataFrame:
     sides = F.explode(F.array(F.struct(F.lit(False).alias("reversed"), F.col("word").alias("letters")),
                               F.struct(F.lit(True).alias("reversed"), F.reverse("word").alias("letters"))))
     return words.select("word", "n", least).select("least", sides.alias("side"), "n").select(
-        "least", "side.*", F.expr("left(side.letters, greatest(1, least div 2))").alias("half"), "n")
+        "least", "side.*", F.expr("left(side.letters, least div 2)").alias("half"), "n")
 
 
 def _near_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

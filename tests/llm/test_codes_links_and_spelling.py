@@ -65,7 +65,7 @@ def test_odd_vectors(spark):
         with pytest.raises(ValueError):
             vector_codes.vector_codes(spark.createDataFrame(list(enumerate(bad)), "vec_id long, v array<long>"), parts=2)
     twice = spark.createDataFrame([(1, [1, 2]), (1, [1, 2]), (None, [5, 9])], "vec_id long, v array<long>")
-    assert Counter(tuple(r) for r in vector_codes.vector_codes(twice, parts=2, entries=2)[0].collect())[1, b"\0\0", 0] == 2
+    assert Counter(tuple(r) for r in vector_codes.vector_codes(twice, parts=2, entries=2)[0].collect())[1, b"\1\1", 0] == 2
 
 
 def plain_links(texts, percent):
