@@ -24,6 +24,8 @@ LEAST_LETTERS = 6
 LEAST_COUNT = 5
 # How many times more frequent the form of a word must be than the word.
 TIMES = 5
+# Rows of the sorted lists that one task compares. They are few bytes but much work, so their size says little.
+ROWS_PER_TASK = 50_000
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -130,7 +132,8 @@ def spelling_variants(words: DataFrame, times: int = TIMES) -> DataFrame:
     """
     words = materialize(words.select("word", "n"), "words")
     key = ["least", "reversed", "half"]
-    sides = _blocks(words).select(*key, "letters", "n").repartition(*key).sortWithinPartitions(*key, "letters")
+    tasks = max(1, -(-4 * words.count() // ROWS_PER_TASK))
+    sides = _blocks(words).select(*key, "letters", "n").repartition(tasks, *key).sortWithinPartitions(*key, "letters")
     near = sides.mapInArrow(_near_in_blocks, "word string, count long, n long, form string")
     first = F.min(F.struct((-F.col("n")).alias("n"), "form")).alias("first")
     near = near.groupBy("word").agg(F.sum("count").alias("n_near"), first)
