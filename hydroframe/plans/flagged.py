@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroframe.functions.missing import is_missing, nan_to_null
+from hydroframe.operators.ranking import with_rank
 from hydroframe.operators.stations import drop_unusable
 from hydroframe.plans import sql_text
 from hydroframe.plans.data import BasinData
+from hydroframe.session import materialize
 from hydroframe.sources.stations import normalize_country, pad_ranking_ids
 
 COUNTRY = "USA"  # the ranking holds ids of this country only
@@ -37,16 +39,15 @@ def site_measures(sites: DataFrame, exclusions: DataFrame, flow: DataFrame) -> D
 def flagged_profile(ranking: DataFrame, measures: DataFrame) -> DataFrame:
     """Each ranked basin's measures, with the share of all sites whose value is strictly smaller.
 
-    Every site is compared with the ranked basins, so the ranking should be a short list of the worst.
+    All values are sorted once; the position of a value tells how many are smaller, however long the ranking is.
     """
-    ranked = pad_ranking_ids(ranking).join(measures, "station_id")
-    others = measures.where("value IS NOT NULL").select("measure", F.col("value").alias("other"))
-    below = (ranked.select("basin", "measure", "value").join(others, "measure")
-             .groupBy("basin", "measure")
-             .agg((F.count_if(F.col("other") < F.col("value")) / F.count(F.lit(1))).alias("share_below")))
-    share = F.when(F.col("value").isNotNull(), F.col("share_below")).alias("share_below")
-    return (ranked.join(below, ["basin", "measure"], "left")
-            .select("basin", "station_id", "count", "measure", "value", share))
+    known = with_rank(measures.where("value IS NOT NULL").select("measure", "value"), [F.col("measure"), F.col("value")])
+    first = materialize(known.groupBy("measure", "value").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n")), "positions")
+    whole = first.groupBy("measure").agg(F.min("first").alias("start"), F.sum("n").alias("all"))
+    below = first.join(whole, "measure").select("measure", "value", ((F.col("first") - F.col("start")) / F.col("all")).alias("share_below"))
+    return (pad_ranking_ids(ranking).join(measures, "station_id")
+            .join(below, ["measure", "value"], "left")
+            .select("basin", "station_id", "count", "measure", "value", "share_below"))
 
 
 def flagged_basin_profile(spark: SparkSession, data_dir: str) -> DataFrame:

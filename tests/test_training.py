@@ -11,8 +11,11 @@ from hydroframe.plans.training import sequences, train_and_evaluate
 from hydroframe.spec import DAILY_FORCING_COLUMNS, SOURCES, TARGET_VARIABLE
 
 
-def _synthetic_daily(spark, n_days: int = 400, seed: int = 3):
-    """Made-up daily tables of two basins whose flow is a lagged response to rain plus noise."""
+def _synthetic_daily(spark, n_days: int = 400, seed: int = 3, threshold: float | None = None):
+    """Made-up daily tables of two basins whose flow is a lagged response to rain plus noise.
+
+    With a ``threshold`` the day's rain only counts beyond it, and then as one flood of fixed size.
+    """
     rng = np.random.default_rng(seed)
     rows = []
     start = dt.date(2001, 1, 1)
@@ -26,6 +29,8 @@ def _synthetic_daily(spark, n_days: int = 400, seed: int = 3):
             values["prcp_em_earth"] = float(rain[i])
             values["tmean"] = float(temp[i])
             lagged = sum(w * rain[i - k] for k, w in enumerate((0.2, 0.5, 0.2)) if i - k >= 0)
+            if threshold is not None:
+                lagged = 5.0 * (rain[i] > threshold)
             q = scale * (lagged + 0.05 * temp[i]) + rng.normal(0, 0.05)
             rows.append(("USA", station, start + dt.timedelta(days=i),
                          *[values[c] for c in DAILY_FORCING_COLUMNS], float(q)))
@@ -53,3 +58,9 @@ def test_held_out_skill_on_learnable_flow(spark):
     for r in scores:
         assert r.n_train > r.n_test > 0
         assert r.nse > 0.9 > r.nse_previous_day, r
+        assert r.model == "linear" and r.nse > r.nse_other_model
+
+
+def test_nonlinear_flow_is_left_to_the_forest(spark):
+    scores = train_and_evaluate(_synthetic_daily(spark, threshold=3.0), lookback=2).collect()
+    assert len(scores) == 2 and all(r.model == "forest" and r.nse > max(r.nse_other_model, r.nse_previous_day) for r in scores)
