@@ -59,8 +59,9 @@ def meeting_boxes(s: Segments) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _side(s: Segments, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """1, 0 or -1 for points left of, on and right of the lines through segments; exact."""
     a, b = (s.x2 - s.x1) * (y - s.y1), (s.y2 - s.y1) * (x - s.x1)
-    side = np.sign(a - b)
-    for i in np.flatnonzero(np.abs(a - b) <= 1e-15 * (np.abs(a) + np.abs(b))):
+    ends = (x == s.x1) & (y == s.y1) | (x == s.x2) & (y == s.y2)
+    side = np.where(ends, 0.0, np.sign(a - b))
+    for i in np.flatnonzero(~ends & (np.abs(a - b) <= 1e-15 * (np.abs(a) + np.abs(b)))):
         x1, y1, x2, y2, px, py = (Fraction(float(v[i])) for v in (*s, x, y))
         exact = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
         side[i] = (exact > 0) - (exact < 0)
