@@ -16,3 +16,12 @@ def is_missing(col: Column | str) -> Column:
     """True where the value is NULL or NaN."""
     c = (F.col(col) if isinstance(col, str) else col).cast("double")
     return c.isNull() | F.isnan(c)
+
+
+def standardised(col: Column | str, mean: float | None, sd: float | None, most: float) -> Column:
+    """Deviation from the mean in standard deviations, between ``-most`` and ``most``; NULL stays NULL, as does all without a spread."""
+    if not sd or not sd < float("inf"):
+        return F.lit(None).cast("double")
+    away = ((F.col(col) if isinstance(col, str) else col) - mean) / sd
+    # least and greatest pass over NULLs, so they would make a missing value an extreme one
+    return F.when(away.isNotNull(), F.greatest(F.lit(-most), F.least(F.lit(most), away)))

@@ -16,7 +16,8 @@ class BasinData:
     Tables: ``era5_hourly``, ``emearth_hourly``, ``rdrs_hourly``,
     ``daymet_daily`` (forcing), ``flow_obs`` (observed flow), ``gauge_sites``,
     ``station_exclusions``, ``forcing_files`` (file listing),
-    ``basin_outlines``, ``failure_ranking`` and ``basin_lists``.
+    ``basin_outlines``, ``basin_attributes``, ``runoff_daily``,
+    ``failure_ranking`` and ``basin_lists``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -54,6 +55,13 @@ class BasinData:
     def sites(self) -> DataFrame:
         return self.raw("gauge_sites")
 
+    def attributes(self) -> DataFrame:
+        return self.raw("basin_attributes")
+
+    def runoff(self) -> DataFrame:
+        """Reviewed daily runoff as stored (NaN kept)."""
+        return self.raw("runoff_daily")
+
     def outlines(self) -> DataFrame:
         return self.raw("basin_outlines")
 

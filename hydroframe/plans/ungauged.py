@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hydroframe.functions.missing import nan_to_null
+from hydroframe.functions.missing import nan_to_null, standardised
 from hydroframe.functions.timecols import epoch_day, is_midnight
 from hydroframe.operators.align import attach_target, daily_flow
 from hydroframe.operators.ranking import with_rank
@@ -45,17 +45,14 @@ def flow_features(days: DataFrame, sites: DataFrame) -> DataFrame:
     or infinite value counts as the mean. ``weather`` holds precipitation, also of the days before, temperature and
     precipitation times drainage area; ``everything`` adds all forcing columns and the sites' attributes.
     """
-    area, height = F.log1p(F.greatest(nan_to_null("drainage_area_km2"), F.lit(0.0))), nan_to_null("elevation_m")
+    area, height = F.log1p(F.when(nan_to_null("drainage_area_km2") >= 0, F.col("drainage_area_km2"))), nan_to_null("elevation_m")
     attributes = sites.groupBy("station_id").agg(F.min(area).alias("_area"), F.min(height).alias("_height"))
     days = days.join(attributes, "station_id", "left")
     columns = [*DAILY_FORCING_COLUMNS, "_area", "_height"]
     stats = days.agg(*(f(_finite(c)).alias(f"{c}_{n}") for c in columns for n, f in (("mean", F.avg), ("sd", F.stddev)))).first()
 
     def scaled(c: str) -> Column:
-        mean, sd = stats[f"{c}_mean"], stats[f"{c}_sd"]
-        if not sd or not sd < float("inf"):
-            return F.lit(None).cast("double")
-        return F.greatest(F.lit(-MAX_DEVIATIONS), F.least(F.lit(MAX_DEVIATIONS), (_finite(c) - mean) / sd))
+        return standardised(_finite(c), stats[f"{c}_mean"], stats[f"{c}_sd"], MAX_DEVIATIONS)
 
     def average(names: tuple[str, ...]) -> Column:
         known = F.array_compact(F.array(*map(scaled, names)))
