@@ -33,6 +33,7 @@ FALSE_DISCOVERIES = 0.05
 BINS_PER_DECADE = 10
 MAX_DECADES = 30
 MASK = "[SECRET]"
+BLOCK = 4096
 
 
 def _below(z: Column) -> Column:
@@ -208,18 +209,24 @@ def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     levels = discovery_levels(docs, text_col)
     text = F.col(text_col)
 
-    def masked(spans: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    def joined(spans: Column, blocks: Column) -> Column:
+        """The text around the spans. Each piece is cut from the blocks it lies in: to find a place in a string takes a walk from its start."""
+
+        def piece(begin: Column, end: Column) -> Column:
+            first = F.floor(begin / BLOCK).cast("int")
+            last = F.floor(F.greatest(begin, end - 1) / BLOCK).cast("int")
+            return F.array_join(F.slice(blocks, first + 1, last - first + 1), "").substr(begin - first * BLOCK + 1, end - begin)
 
         def step(acc: Column, s: Column) -> Column:
-            gap = text.substr(acc["at"] + 1, s["start"] - acc["at"])
-            parts = F.when(s["start"] >= acc["at"], F.concat(acc["parts"], F.array(gap, F.lit(MASK)))).otherwise(acc["parts"])
-            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), parts.alias("parts"))
+            parts = F.when(s["start"] >= acc["at"], F.concat(acc["parts"], F.array(piece(acc["at"], s["start"]), F.lit(MASK))))
+            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), parts.otherwise(acc["parts"]).alias("parts"))
 
-        rest = F.aggregate(
-            spans, start, step, lambda acc: F.concat(F.array_join(acc["parts"], ""), text.substr(acc["at"] + 1, F.length(text)))
-        )
-        return F.when(F.size(spans) > 0, rest).otherwise(text)
+        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+        return F.aggregate(spans, start, step, lambda acc: F.concat(F.array_join(acc["parts"], ""), piece(acc["at"], F.length(text))))
+
+    def masked(spans: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+        return F.when(F.size(spans) > 0, let(blocks, lambda b: joined(spans, b))).otherwise(text)
 
     return docs.withColumn(text_col, let(F.array_sort(F.concat(known_spans(text), random_spans(text, levels))), masked))
 

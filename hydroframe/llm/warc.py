@@ -13,13 +13,15 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hydroframe.session import fresh_dir, table_path
+from hydroframe.session import fresh_dir, materialize, table_path
 
 VERSION = b"WARC/1.1"
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_RECORDS = 200
 WINDOW = 64 << 10
+ARCHIVE_BYTES = 256 << 20
+ARCHIVE_ROWS = 10_000
 # An empty skippable frame; all its bytes are ASCII, so Spark's text writer can put it between records.
 SEPARATOR = "P*M\x18\0\0\0\0"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -97,6 +99,29 @@ def compress(records: Iterator[bytes]) -> Iterator[bytes]:
     yield from map(frames.compress, itertools.chain(first, records))
 
 
+def archive_rows(records: Iterator[bytes], most_bytes: int = ARCHIVE_BYTES) -> Iterator[bytes]:
+    """The frames of as many archives as the records need.
+
+    An archive is closed once its records have ``most_bytes`` before compression. All but the last take exactly
+    ``ARCHIVE_ROWS`` rows, the unused ones empty, so a writer that begins a file after so many rows begins it with a dictionary.
+    """
+
+    def some(first: bytes) -> Iterator[bytes]:
+        size, count, record = 0, 0, first
+        while record is not None:
+            yield record
+            size, count = size + len(record), count + 1
+            record = next(records, None) if size < most_bytes and count < ARCHIVE_ROWS - 1 else None
+
+    rows = 0
+    for first in records:
+        yield from itertools.repeat(b"", -rows % ARCHIVE_ROWS)
+        rows = 0
+        for frame in compress(some(first)):
+            rows += 1
+            yield frame
+
+
 def decompress(archive: bytes) -> Iterator[bytes]:
     """The records of an archive, one per frame. Other skippable frames are passed over."""
     view, at, frames = memoryview(archive), 0, zstandard.ZstdDecompressor()
@@ -119,8 +144,10 @@ def decompress(archive: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> None:
-    """Write ``(page_id, url, html)`` as archives in the new folder ``path``, one file per partition.
+def write_archives(
+    pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 0, most_bytes: int = ARCHIVE_BYTES
+) -> None:
+    """Write ``(page_id, url, html)`` as archives in the new folder ``path``, one or more files per partition (see ``archive_rows``).
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest id is
     a response and the others are revisits that refer to it; a page without id is always a response.
@@ -128,13 +155,15 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     """
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    copies = pages.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("last"))
-    pages = pages.join(copies, "digest", "left")
+    copies = pages.where(F.octet_length("html") >= least_bytes).groupBy("digest")
+    copies = copies.agg(F.max("page_id").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # as a table its size is known: while the repeated payloads are few, the pages need not move to meet them
+    pages = pages.join(materialize(copies, "repeated-payloads"), "digest", "left")
 
     def archive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         records = (make_record(r.page_id, r.url, r.html.encode(), r.refers_to, date) for r in rows)
-        frames = compress(records)
+        frames = archive_rows(records, most_bytes)
         while some := list(itertools.islice(frames, 256)):
             yield pd.DataFrame({"frame": some})
 
@@ -142,7 +171,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     refers_to = F.when(F.col("page_id") < F.col("last"), F.col("last")).cast("string").alias("refers_to")
     records = pages.select(F.col("page_id").cast("string"), "url", "html", refers_to)
     frames = records.mapInPandas(archive, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    frames.select(F.col("frame").cast("string")).write.options(lineSep=SEPARATOR, maxRecordsPerFile=ARCHIVE_ROWS).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
