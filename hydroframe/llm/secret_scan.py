@@ -34,6 +34,7 @@ BINS_PER_DECADE = 10
 MAX_DECADES = 30
 MASK = "[SECRET]"
 BLOCK = 4096
+STRIDE = 64
 
 
 def _below(z: Column) -> Column:
@@ -152,20 +153,47 @@ def no_spans() -> Column:
     return F.expr("cast(array() as array<struct<start:int,rank:int,end:int>>)")
 
 
+def _walk(items: Column, nothing: Column, step) -> Column:
+    """Go through ``items`` from position 0: ``step(at, item)`` returns the next position and a list to append.
+
+    Returns ``struct<at, out>``: the last position and all lists in one. To append copies the list, so lists are
+    built for a few items at a time and joined at the end.
+    """
+
+    def few(at: Column, part: Column) -> Column:
+        def one(acc: Column, item: Column) -> Column:
+            then, out = step(acc["at"], item)
+            return F.struct(then.alias("at"), F.concat(acc["out"], out).alias("out"))
+
+        return F.aggregate(part, F.struct(at.alias("at"), nothing.alias("out")), one)
+
+    def add(acc: Column, part: Column) -> Column:
+        return let(few(acc["at"], part), lambda r: F.struct(
+            r["at"].alias("at"), F.concat(acc["lists"], F.array(r["out"])).alias("lists")))
+
+    def parts(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(STRIDE))
+        start = F.struct(F.lit(0).alias("at"), F.array(nothing).alias("lists"))
+        return F.aggregate(F.transform(starts, lambda i: F.slice(found, i, STRIDE)), start, add,
+                           lambda acc: F.struct(acc["at"].alias("at"), F.flatten(acc["lists"]).alias("out")))
+
+    return let(items, parts)
+
+
 def _spans(text: Column, rank: int, pattern: str, keep) -> Column:
     """``array<struct<start, rank, end>>`` of the matches that ``keep(match)`` accepts, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("spans"))
 
-    def step(acc: Column, x: Column) -> Column:
-        begin = acc["at"] + F.length(x["gap"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        begin = at + x["gap"]
         end = begin + F.length(x["match"])
         span = F.array(F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(keep(x["match"]), F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
+        return end, F.when(keep(x["match"]), span).otherwise(no_spans())
 
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda acc: acc["spans"])).otherwise(no_spans())
+    pairs = F.zip_with(found, gaps, lambda m, g: F.struct(m.alias("match"), F.length(g).alias("gap")))
+    matches = F.filter(pairs, lambda x: x["match"].isNotNull())  # the last gap follows no match
+    return F.when(text.rlike(pattern), _walk(matches, no_spans(), step)["out"]).otherwise(no_spans())
 
 
 def known_spans(text: Column) -> Column:
@@ -217,18 +245,18 @@ def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
             last = F.floor(F.greatest(begin, end - 1) / BLOCK).cast("int")
             return F.array_join(F.slice(blocks, first + 1, last - first + 1), "").substr(begin - first * BLOCK + 1, end - begin)
 
-        def step(acc: Column, s: Column) -> Column:
-            parts = F.when(s["start"] >= acc["at"], F.concat(acc["parts"], F.array(piece(acc["at"], s["start"]), F.lit(MASK))))
-            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), parts.otherwise(acc["parts"]).alias("parts"))
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            parts = F.when(s["start"] >= at, F.array(piece(at, s["start"]), F.lit(MASK))).otherwise(nothing)
+            return F.greatest(at, s["end"]), parts
 
-        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-        return F.aggregate(spans, start, step, lambda acc: F.concat(F.array_join(acc["parts"], ""), piece(acc["at"], F.length(text))))
+        nothing = F.expr("cast(array() as array<string>)")
+        return let(_walk(spans, nothing, step), lambda w: F.concat(F.array_join(w["out"], ""), piece(w["at"], F.length(text))))
 
     def masked(spans: Column) -> Column:
         blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
         return F.when(F.size(spans) > 0, let(blocks, lambda b: joined(spans, b))).otherwise(text)
 
-    return docs.withColumn(text_col, let(F.array_sort(F.concat(known_spans(text), random_spans(text, levels))), masked))
+    return docs.withColumn(text_col, let(F.sort_array(F.concat(known_spans(text), random_spans(text, levels))), masked))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
