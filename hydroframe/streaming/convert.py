@@ -20,6 +20,7 @@ from hydroframe.plans.data import BasinData
 from hydroframe.session import fresh_dir, scratch_table, shared_dir
 from hydroframe.sources import daily_tables as sink
 from hydroframe.sources.catalog import file_catalog
+from hydroframe.sources.tables import table_stream
 from hydroframe.spec import KEY
 
 
@@ -49,12 +50,7 @@ def start_convert_stream(spark: SparkSession, listing_stream: DataFrame, data_di
 
 def listing_stream(spark: SparkSession, listing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of file-listing exports (``forcing_files*.parquet``) arriving in ``listing_dir``."""
-    pattern = "forcing_files*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(listing_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(listing_dir)
+    return table_stream(spark, listing_dir, "forcing_files", max_files_per_trigger)
 
 
 def stream_convert_new_basins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,5 +23,17 @@ def variant(src_dir: str, replace: dict[str, pa.Table] | None = None) -> str:
     return out
 
 
+def in_folders(src_dir: str, names: list[str]) -> str:
+    """A new folder with the named tables, each a folder of three part files."""
+    out = tempfile.mkdtemp(prefix="hydroframe-parts-")
+    for name in names:
+        table = read(src_dir, name)
+        os.mkdir(os.path.join(out, f"{name}.parquet"))
+        size = table.num_rows // 3 + 1
+        for i in range(3):
+            pq.write_table(table.slice(i * size, size), os.path.join(out, f"{name}.parquet", f"part-{i:03d}.parquet"))
+    return out
+
+
 def read(src_dir: str, name: str) -> pa.Table:
     return pq.read_table(os.path.join(src_dir, f"{name}.parquet"))

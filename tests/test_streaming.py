@@ -15,10 +15,10 @@ from hydroframe.plans.data import BasinData
 from hydroframe.sources.daily_tables import read_daily_tables, read_status_log
 from hydroframe.sources.series import scan_forcing
 from hydroframe.spec import ERA5
-from hydroframe.streaming.convert import listing_stream, start_convert_stream
+from hydroframe.streaming.convert import listing_stream, start_convert_stream, stream_convert_new_basins
 from hydroframe.streaming.daily import compact_daily_state, file_stream, read_daily, start_daily_stream
 from tests.conftest import data_dir
-from tests.datasets import read, variant
+from tests.datasets import in_folders, read, variant
 
 
 def _chunks(table: pa.Table, n: int, seed: int) -> list[pa.Table]:
@@ -82,6 +82,13 @@ def test_convert_stream_rebuilds_touched_basins(spark):
     assert rebuilt == 2, "a basin touched again by a late file is converted again"
 
 
+def test_convert_stream_reads_tables_stored_as_folders(spark):
+    d = data_dir("sf0.001")
+    names = ["forcing_files", "era5_hourly", "emearth_hourly", "rdrs_hourly", "daymet_daily", "flow_obs", "gauge_sites", "station_exclusions"]
+    one_file, folders = (stream_convert_new_basins(spark, x).drop("batch").collect() for x in (d, in_folders(d, names)))
+    assert sorted(map(str, folders)) == sorted(map(str, one_file)) and folders
+
+
 def test_variant_helper_keeps_other_tables(spark):
     d = data_dir("sf0.001")
     v = variant(d, {})
