@@ -22,6 +22,7 @@ from hydroframe.operators.daily import day_state, finish_daily, merge_day_states
 from hydroframe.session import fresh_dir
 from hydroframe.sources.daily_tables import path_exists
 from hydroframe.sources.series import scan_forcing
+from hydroframe.sources.tables import table_stream
 from hydroframe.spec import ERA5, ForcingSource
 
 
@@ -97,12 +98,7 @@ def read_daily(spark: SparkSession, root: str, source: ForcingSource) -> DataFra
 def file_stream(spark: SparkSession, data_dir: str, source: ForcingSource,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of the exported files of ``source`` arriving in ``data_dir``."""
-    pattern = f"{source.table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return table_stream(spark, data_dir, source.table, max_files_per_trigger)
 
 
 def stream_daily_era5(spark: SparkSession, data_dir: str) -> DataFrame:

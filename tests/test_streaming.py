@@ -16,7 +16,7 @@ from hydroframe.sources.daily_tables import read_daily_tables, read_status_log
 from hydroframe.sources.series import scan_forcing
 from hydroframe.spec import ERA5
 from hydroframe.streaming.convert import listing_stream, start_convert_stream, stream_convert_new_basins
-from hydroframe.streaming.daily import compact_daily_state, file_stream, read_daily, start_daily_stream
+from hydroframe.streaming.daily import compact_daily_state, file_stream, read_daily, start_daily_stream, stream_daily_era5
 from tests.conftest import data_dir
 from tests.datasets import in_folders, read, variant
 
@@ -89,6 +89,14 @@ def test_convert_stream_reads_tables_stored_as_folders(spark):
     assert sorted(map(str, folders)) == sorted(map(str, one_file)) and folders
 
 
+def test_daily_stream_reads_a_table_stored_as_a_folder(spark):
+    d = data_dir("sf0.001")
+    streamed = stream_daily_era5(spark, in_folders(d, [ERA5.table]))
+    batch = reduce_to_daily(BasinData(spark, d).forcing(ERA5), ERA5)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
 def test_variant_helper_keeps_other_tables(spark):
     d = data_dir("sf0.001")
     v = variant(d, {})
