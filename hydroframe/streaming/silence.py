@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hydroframe.session import fresh_dir
+from hydroframe.sources.tables import table_stream
 from hydroframe.spec import KEY
 from hydroframe.streaming.daily import checkpoint_dir
 
@@ -86,12 +87,7 @@ def read_silences(spark: SparkSession, root: str) -> DataFrame:
 
 def observation_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of the observation files that arrive in ``data_dir``."""
-    pattern = f"{TABLE}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(data_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return table_stream(spark, data_dir, TABLE, max_files_per_trigger)
 
 
 def stream_silent_gauges(spark: SparkSession, data_dir: str) -> DataFrame:

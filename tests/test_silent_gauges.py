@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 
 from hydroframe.streaming.silence import observation_stream, read_silences, start_silence_stream, stream_silent_gauges
 from tests.conftest import data_dir
-from tests.datasets import read
+from tests.datasets import in_folders, read
 
 import datetime as dt
 
@@ -72,3 +72,9 @@ def test_arrival_order_makes_no_difference(spark, scratch):
             got = stream(spark, arrivals, scratch)
     assert got == want and want
     assert {tuple(r) for r in stream_silent_gauges(spark, data_dir("sf0.01")).collect()} == want
+
+
+def test_observations_stored_as_a_folder(spark):
+    table = read(data_dir("sf0.001"), "flow_obs")
+    want = plain(zip(*(table[c].to_pylist() for c in ("country", "station_id", "time"))))
+    assert {tuple(r) for r in stream_silent_gauges(spark, in_folders(data_dir("sf0.001"), ["flow_obs"])).collect()} == want
