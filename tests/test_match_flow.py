@@ -15,7 +15,7 @@ from hydroframe.streaming.daily import file_stream
 from hydroframe.streaming.match_flow import read_matched, start_match_stream, stream_match_flow
 from hydroframe.streaming.silence import observation_stream
 from tests.conftest import data_dir
-from tests.datasets import read
+from tests.datasets import in_folders, read
 
 T0 = dt.datetime(2001, 3, 1)
 
@@ -62,3 +62,9 @@ def test_whole_dataset_equals_a_plain_match(spark):
         assert len(rows) == len(want) > 0
         assert rows[0].__fields__ == ["country", "station_id", "hru", "date", *DAYMET.variables, "q_obs"]
         assert {(r.country, r.station_id, r.hru, r.date): r.q_obs for r in rows} == want
+
+
+def test_tables_stored_as_folders(spark):
+    d = data_dir("sf0.001")
+    one_file, folders = (stream_match_flow(spark, x).collect() for x in (d, in_folders(d, ["daymet_daily", "flow_obs"])))
+    assert sorted(map(str, folders)) == sorted(map(str, one_file)) and folders
