@@ -83,14 +83,19 @@ def overlapping(outlines: DataFrame) -> DataFrame:
     x, y, sizes = _vertices()
     shapes = project_outlines(outlines).select(F.concat_ws("_", *KEY).alias("basin"), x.alias("x"), y.alias("y"), sizes.alias("sizes")).where("size(x) > 0")
     shapes = materialize(shapes.withColumn("area_km2", area("x", "y", "sizes")), "shapes")
-    box = [F.floor(end(axis) / CELL).alias(f"{axis}_{name}") for axis in "xy" for name, end in (("lo", F.array_min), ("hi", F.array_max))]
-    cells = shapes.select("basin", *box).withColumn("cx", F.explode(F.sequence("x_lo", "x_hi"))).withColumn("cy", F.explode(F.sequence("y_lo", "y_hi")))
-    a, b = cells.alias("a"), cells.alias("b")
+    box = [end(axis).alias(f"{axis}_{name}") for axis in "xy" for name, end in (("lo", F.array_min), ("hi", F.array_max))]
+
+    def cell(place: str) -> Column:
+        return F.floor(F.col(place) / CELL)
+
+    cells = shapes.select("*", *box).withColumn("cx", F.explode(F.sequence(cell("x_lo"), cell("x_hi"))))
+    cells = cells.withColumn("cy", F.explode(F.sequence(cell("y_lo"), cell("y_hi"))))
+    # Each outline goes to its cells once, with its vertices; pairs are made and measured there and never moved.
+    a, b = (cells.select("cx", "cy", *(F.col(c).alias(f"{c.removesuffix('_km2')}_{side}") for c in cells.columns if c not in ("cx", "cy"))) for side in "ab")
+    meet = F.expr("x_lo_a < x_hi_b AND x_lo_b < x_hi_a AND y_lo_a < y_hi_b AND y_lo_b < y_hi_a")
     # two outlines meet in several cells; the first cell that both reach counts
-    once = (F.col("cx") == F.greatest("a.x_lo", "b.x_lo")) & (F.col("cy") == F.greatest("a.y_lo", "b.y_lo"))
-    pairs = a.join(b, ["cx", "cy"]).where(once & (F.col("a.basin") < F.col("b.basin"))).select(F.col("a.basin").alias("basin_a"), F.col("b.basin").alias("basin_b"))
-    for side in "ab":
-        pairs = pairs.join(shapes.select(*(F.col(c).alias(f"{c.removesuffix('_km2')}_{side}") for c in shapes.columns)), f"basin_{side}")
+    once = (F.col("cx") == F.greatest(cell("x_lo_a"), cell("x_lo_b"))) & (F.col("cy") == F.greatest(cell("y_lo_a"), cell("y_lo_b")))
+    pairs = a.join(b, ["cx", "cy"]).where(meet & once & (F.col("basin_a") < F.col("basin_b")))
     found = pairs.withColumn("shared_km2", shared("x_a", "y_a", "sizes_a", "x_b", "y_b", "sizes_b")).where("shared_km2 > 0")
     union = F.col("area_a") + F.col("area_b") - F.col("shared_km2")
     return found.select("basin_a", "basin_b", F.col("area_a").alias("area_a_km2"), F.col("area_b").alias("area_b_km2"), "shared_km2",

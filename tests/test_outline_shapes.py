@@ -149,3 +149,9 @@ def test_overlaps_of_a_dataset(spark, folder):
         area = 0 if apart else planar.shared_area(p, q) / 1e6
         r = rows.get((a, b))
         assert area < 1e-4 if r is None else r.shared_km2 == pytest.approx(area) and 0 < r.overlap <= 1 and r.shared_km2 <= min(r.area_a_km2, r.area_b_km2) * (1 + 1e-9)
+
+
+def test_vertices_are_not_moved_for_each_pair(spark):
+    outlines = spark.read.parquet(f"{data_dir('sf0.01')}/basin_outlines.parquet")
+    plan = outline_shapes.overlapping(outlines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1, "outlines meet in their cells; pairs are joined with nothing afterwards"
