@@ -21,12 +21,20 @@ def observed_days(target: DataFrame) -> DataFrame:
 def run_scores(observed: DataFrame, simulated: DataFrame) -> DataFrame:
     """Nash-Sutcliffe efficiency per basin and run, over the days that have both values.
 
-    ``simulated`` has one row ``(run, country, station_id, date, q_sim)`` per run and day. The
-    efficiency is NULL where all observed values are equal.
+    ``simulated`` has one row ``(run, country, station_id, date, q_sim)`` per run and day, ``observed`` one
+    per basin and day. The efficiency is NULL where all observed values are equal.
+
+    The flow of a basin's quarter is one row, so a task sums whole quarters of each run and holds few sums at a time,
+    and the simulated days, many times the observed ones, pass by unsorted.
     """
+    quarter = F.trunc("date", "quarter").alias("quarter")
+    flow = F.map_from_entries(F.collect_list(F.struct("date", TARGET_VARIABLE))).alias("flow")
+    quarters = observed.groupBy(*KEY, quarter).agg(flow).hint("shuffle_hash")
     q, error = F.col(TARGET_VARIABLE), F.col(TARGET_VARIABLE) - F.col("q_sim")
     known = simulated.where(F.col("q_sim").isNotNull() & ~F.isnan("q_sim"))
-    sums = known.join(observed, [*KEY, "date"]).groupBy(*KEY, "run").agg(
+    days = known.select("*", quarter).join(quarters, [*KEY, "quarter"])
+    days = days.withColumn(TARGET_VARIABLE, F.try_element_at("flow", "date")).where(q.isNotNull())
+    sums = days.groupBy(*KEY, "run").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.sum(error * error).alias("_error"),
         (F.var_pop(q) * F.count(F.lit(1))).alias("_spread"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from hydroframe.operators.ranking import with_rank
 from hydroframe.plans import ungauged
 from hydroframe.plans.flagged import flagged_profile, site_measures
-from hydroframe.plans.model_runs import score_runs
+from hydroframe.plans.model_runs import run_scores, score_runs
 from hydroframe.plans.nested import nested_groups
 from hydroframe.plans.precipitation import source_agreement
 from hydroframe.plans.spans import unbroken_spans
@@ -120,3 +121,28 @@ def test_flow_that_follows_forcing_beats_the_mean_on_withheld_basins(spark):
     gauged = ungauged.flow_features(forcing, sites).withColumn("q_obs", F.col("rain") * 3 + 2)
     errors = {r.model: r.mse for r in ungauged.withheld_errors(gauged.drop("rain", *DAILY_FORCING_COLUMNS)).collect()}
     assert min(errors.values()) < errors[ungauged.MEAN] / 10
+
+
+def test_run_scores_over_several_quarters_without_sorting_the_runs(spark):
+    rng = np.random.default_rng(3)
+    days = [dt.date(1999, 12, 20) + dt.timedelta(days=int(d)) for d in rng.permutation(400)[:300]]
+    flow = dict(zip(days, rng.gamma(2, 10, 300).tolist()))
+    runs = {(run, day): q * run / 3 + run for run in (1, 2, 3) for day, q in flow.items()}
+    observed = spark.createDataFrame([("USA", "1", d, q) for d, q in flow.items() if d.day != 5],
+                                     "country string, station_id string, date date, q_obs double")
+    simulated = spark.createDataFrame([(run, "USA", "1", d, q) for (run, d), q in runs.items() if d.day != 9],
+                                      "run int, country string, station_id string, date date, q_sim double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scores = run_scores(observed, simulated)
+        plan = scores._jdf.queryExecution().executedPlan().toString()
+        got = {r.run: r for r in scores.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    both = [d for d in days if d.day not in (5, 9)]
+    q = np.array([flow[d] for d in both])
+    assert set(got) == {1, 2, 3} and "SortMergeJoin" not in plan
+    for run, r in got.items():
+        error = q - np.array([runs[run, d] for d in both])
+        assert r.n_days == len(both) and r.nse == pytest.approx(1 - (error**2).sum() / ((q - q.mean()) ** 2).sum())
